@@ -158,7 +158,7 @@ def map_headers(
         .withColumn("sig", signature_key(F.col("dict_id"), F.col("header")))
     )
     blocks = keep(blocks)
-    sigs = keep(blocks.select("sig", "dict_id", "header").dropDuplicates(["sig"]))
+    sigs = blocks.select("sig", "dict_id", "header").dropDuplicates(["sig"])
     return map_signatures(blocks.drop("header"), sigs, rules, terms, keep)
 
 

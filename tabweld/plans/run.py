@@ -7,9 +7,12 @@
                   ─ core gate ─ per-signature and per-batch column lists
                   ─ block plans ⋈ records ─ consolidated long / wide table
 
-Each step is a DataFrame; nothing runs until a result is asked for.  The
-block catalogue (one small row per block) is persisted because every later
-step reads it; data records are produced once, by the final join.
+Each step is a DataFrame; nothing runs until a result is asked for, except
+that a few small, much-reused intermediate tables (block catalogue, mapped
+blocks, first-pass mapping, fuzzy matches, column lists) are saved to the
+checkpoint folder when first needed: they hold Python steps that should not
+run twice, and saving them keeps query plans short.  Data records are
+produced once, by the final join with the per-block plans.
 """
 
 from __future__ import annotations
@@ -91,7 +94,7 @@ class ConsolidationRun:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return self.keep(dictionary_rules(self.dictionaries, self.raw_terms))
+        return dictionary_rules(self.dictionaries, self.raw_terms)
 
     @cached_property
     def batch_dict(self) -> DataFrame:

@@ -234,6 +234,19 @@ def _limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, ARROW_BATCH_BYTES)
 
 
+def spread(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster when the scan yields fewer partitions than cores.
+
+    A large table arrives in many row-group splits and is left as it is (no
+    shuffle of file bytes); a small one, whose few splits would leave most
+    cores idle while files are parsed, is hash-partitioned by ``file_id``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_id")
+
+
 def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     """One row per block of the given files: container, bytes, encoding, separator, header, record count.
 
@@ -243,9 +256,8 @@ def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     so later joins against it are cheap.
     """
     _limit_arrow_batches(spark)
-    return files.select("batch_id", "file_id", "file_name", "content").mapInArrow(
-        _catalogue_batches, BLOCK_SCHEMA
-    )
+    picked = files.select("batch_id", "file_id", "file_name", "content")
+    return spread(spark, picked).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
 
 
 def records(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -255,9 +267,8 @@ def records(spark: SparkSession, files: DataFrame) -> DataFrame:
     block order, blank lines skipped.
     """
     _limit_arrow_batches(spark)
-    return files.select("batch_id", "file_id", "file_name", "content").mapInArrow(
-        _record_batches, RECORD_SCHEMA
-    )
+    picked = files.select("batch_id", "file_id", "file_name", "content")
+    return spread(spark, picked).mapInArrow(_record_batches, RECORD_SCHEMA)
 
 
 def usable_blocks(blocks: DataFrame) -> DataFrame:

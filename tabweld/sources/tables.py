@@ -49,15 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` as Parquet below the shared checkpoint folder and continue from there.
 
     Used for the small, much-reused intermediate tables of a run (block
-    catalogue, header mapping, column plans): it keeps query plans short
-    and lets a lost executor resume from the saved table instead of
-    re-parsing files.
+    catalogue, header mapping, column plans).  It cuts the lineage, so
+    query plans stay short and a lost executor resumes from the saved table
+    instead of re-parsing files; the saved files also give the planner real
+    sizes for its broadcast decisions.  One job computes and writes.
     """
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -283,3 +283,49 @@ def latency_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "DataFrame", "SparkSession", "F"}]
+
+
+# -- writers ----------------------------------------------------------------------------
+
+
+def _written_summary(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Rows and columns written per batch, read back from the output files."""
+    if fmt == "parquet":
+        back = spark.read.option("mergeSchema", "true").parquet(path)
+    else:
+        back = spark.read.options(sep=";", header="true", multiLine="true", escape='"').csv(path)
+    return back.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("format", F.lit(fmt))
+
+
+def consolidate_wide_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every batch wide (Parquet and BOM-marked ``;`` CSV); returns rows written per batch and format."""
+    from tabweld.sources.sinks import write_wide
+    from tabweld.sources.tables import scratch_dir
+
+    target = out_dir or scratch_dir(spark, "wide")
+    write_wide(_run(spark, base_dir), target)
+    return _written_summary(spark, f"{target}/wide_parquet", "parquet").unionByName(
+        _written_summary(spark, f"{target}/wide_csv", "csv")
+    )
+
+
+def export_bom_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one ``;`` CSV with byte-order mark per batch; returns rows written per batch."""
+    from tabweld.sources.sinks import export_bom_csv as export
+    from tabweld.sources.tables import scratch_dir
+
+    target = out_dir or scratch_dir(spark, "export")
+    export(_run(spark, base_dir), target)
+    return _written_summary(spark, f"{target}/export_csv", "csv")
+
+
+def consolidate_per_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tabweld.plans.requests import consolidate_per_request as per_request
+
+    return per_request(
+        spark,
+        read_table(spark, base_dir, "queue_jobs"),
+        _files(spark, base_dir),
+        _dicts(spark, base_dir),
+        read_table(spark, base_dir, "dictionary_terms"),
+    )

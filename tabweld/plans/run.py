@@ -41,7 +41,10 @@ class ConsolidationRun:
 
     ``batch_dict`` overrides the dictionary choice (``batch_id, dict_id``);
     ``csv_only`` keeps only admitted ``.csv`` files, and ``batches`` limits
-    the run to the listed batch ids (a DataFrame with ``batch_id``).
+    the run to the listed batch ids (a DataFrame with ``batch_id``).  Per-file
+    options may come as columns of ``files``: ``csv_only`` (boolean) drops
+    that batch's ``.zip`` files after admission, ``sep_override`` fixes the
+    separator instead of sniffing it.
     """
 
     def __init__(
@@ -86,6 +89,8 @@ class ConsolidationRun:
         admitted = admitted_files(self.files)
         if self.csv_only:
             admitted = admitted.filter(F.col("file_name").endswith(".csv"))
+        if "csv_only" in self.files.columns:
+            admitted = admitted.filter(~(F.col("csv_only") & F.col("file_name").endswith(".zip")))
         return admitted
 
     @cached_property
@@ -107,8 +112,8 @@ class ConsolidationRun:
     @cached_property
     def blocks(self) -> DataFrame:
         """Every block of every admitted file (corrupt and empty ones included)."""
-        meta = self.files.select("file_id", "uploaded_at")
-        return self.keep(extracts.catalogue(self.spark, self.admitted).join(meta, "file_id"))
+        meta = self.files.select("file_id", "batch_id", "uploaded_at")
+        return self.keep(extracts.catalogue(self.spark, self.admitted).join(meta, ["file_id", "batch_id"]))
 
     @cached_property
     def usable(self) -> DataFrame:

@@ -157,9 +157,14 @@ def iter_records(text: str, sep: str) -> Iterator[list[str]]:
             yield row
 
 
-def parse_block(data: bytes) -> tuple[str, str, list[str], Iterator[list[str]]]:
-    """Sniff a block and return ``(encoding, sep, header, data_records)``."""
+def parse_block(data: bytes, sep_override: str | None = None) -> tuple[str, str, list[str], Iterator[list[str]]]:
+    """Sniff a block and return ``(encoding, sep, header, data_records)``.
+
+    ``sep_override`` replaces the sniffed separator when the caller fixes one.
+    """
     encoding, sep, text = sniff(data)
+    if sep_override:
+        sep = sep_override
     records = iter_records(text, sep)
     header = [name.strip() for name in next(records, [])]
     return encoding, sep, header, records
@@ -182,8 +187,9 @@ def _catalogue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
     for batch in batches:
         cols = batch.to_pydict()
-        for batch_id, file_id, file_name, content in zip(
-            cols["batch_id"], cols["file_id"], cols["file_name"], cols["content"]
+        seps = cols.get("sep_override") or [None] * batch.num_rows
+        for batch_id, file_id, file_name, content, sep_override in zip(
+            cols["batch_id"], cols["file_id"], cols["file_name"], cols["content"], seps
         ):
             for origin, container, data, error in open_container(file_name, content):
                 base = dict(batch_id=batch_id, file_id=file_id, file_name=file_name,
@@ -191,7 +197,7 @@ def _catalogue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 if data is None:
                     add(**base, status="corrupt", error=error)
                     continue
-                encoding, sep, header, records = parse_block(data)
+                encoding, sep, header, records = parse_block(data, sep_override)
                 n_records = sum(1 for _ in records)
                 add(**base, n_bytes=len(data), encoding=encoding, sep=sep, header=header,
                     n_records=n_records, status="ok" if n_records > 0 else "empty",
@@ -207,13 +213,14 @@ def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     rows: dict[str, list] = {name: [] for name in RECORD_ARROW.names}
     for batch in batches:
         cols = batch.to_pydict()
-        for batch_id, file_id, file_name, content in zip(
-            cols["batch_id"], cols["file_id"], cols["file_name"], cols["content"]
+        seps = cols.get("sep_override") or [None] * batch.num_rows
+        for batch_id, file_id, file_name, content, sep_override in zip(
+            cols["batch_id"], cols["file_id"], cols["file_name"], cols["content"], seps
         ):
             for origin, _container, data, _error in open_container(file_name, content):
                 if data is None:
                     continue
-                _enc, _sep, header, records = parse_block(data)
+                _enc, _sep, header, records = parse_block(data, sep_override)
                 width = len(header)
                 for record_no, fields in enumerate(records, start=1):
                     rows["batch_id"].append(batch_id)
@@ -234,6 +241,14 @@ def _limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, ARROW_BATCH_BYTES)
 
 
+def _parse_input(files: DataFrame) -> DataFrame:
+    """The columns the parser reads; ``sep_override`` (optional) fixes the separator per file."""
+    cols = ["batch_id", "file_id", "file_name", "content"]
+    if "sep_override" in files.columns:
+        cols.append("sep_override")
+    return files.select(*cols)
+
+
 def spread(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Spread file rows over the cluster when the scan yields fewer partitions than cores.
 
@@ -256,8 +271,7 @@ def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     so later joins against it are cheap.
     """
     _limit_arrow_batches(spark)
-    picked = files.select("batch_id", "file_id", "file_name", "content")
-    return spread(spark, picked).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
+    return spread(spark, _parse_input(files)).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
 
 
 def records(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -267,8 +281,7 @@ def records(spark: SparkSession, files: DataFrame) -> DataFrame:
     block order, blank lines skipped.
     """
     _limit_arrow_batches(spark)
-    picked = files.select("batch_id", "file_id", "file_name", "content")
-    return spread(spark, picked).mapInArrow(_record_batches, RECORD_SCHEMA)
+    return spread(spark, _parse_input(files)).mapInArrow(_record_batches, RECORD_SCHEMA)
 
 
 def usable_blocks(blocks: DataFrame) -> DataFrame:

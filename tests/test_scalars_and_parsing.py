@@ -67,7 +67,7 @@ def test_fuzzy_scores(a, b, score):
 
 def test_sniff_separator_priority_and_bom():
     enc, sep, text = sniff(b"\xef\xbb\xbfa;b~c\r\n1;2\r\n")
-    assert (enc, sep) == ("UTF-8", "~") and not text.startswith("﻿")
+    assert (enc, sep) == ("UTF-8", "~") and not text.startswith("\ufeff")
     assert sniff(b"a;b\n")[1] == ";"
     assert sniff(b"a|b\n")[1] == ","
     # A Latin-1 byte anywhere makes the whole block ISO-8859-1.

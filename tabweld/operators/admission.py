@@ -103,3 +103,39 @@ def batch_size(files: DataFrame) -> DataFrame:
         F.count_if(adm).alias("n_admitted"),
         F.coalesce(F.sum(F.when(adm, F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("admitted_bytes"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the admission decision of every file.
+ADMISSION_DECISIONS_SQL = """
+WITH ranked AS (
+  SELECT *,
+         ends_with(file_name, '.csv') OR ends_with(file_name, '.zip') AS ext_ok,
+         row_number() OVER (PARTITION BY batch_id, file_name ORDER BY uploaded_at, upload_pos, file_id) AS rk
+  FROM extract_files
+), first_pass AS (
+  SELECT *, CASE WHEN NOT ext_ok THEN 'extension'
+                 WHEN rk > 1 THEN 'duplicate_name'
+                 WHEN NOT selected THEN 'not_selected' END AS r0
+  FROM ranked
+), keeps_csv AS (
+  SELECT DISTINCT batch_id FROM first_pass WHERE r0 IS NULL AND ends_with(file_name, '.csv')
+), decided AS (
+  SELECT p.*, coalesce(r0, CASE WHEN ends_with(file_name, '.zip') AND k.batch_id IS NOT NULL
+                                THEN 'zip_with_csv' END) AS reason
+  FROM first_pass p LEFT JOIN keeps_csv k USING (batch_id)
+)
+"""
+
+BATCH_ADMIT_SQL = ADMISSION_DECISIONS_SQL + """
+SELECT file_id, batch_id, file_name, reason IS NULL AS admitted, reason FROM decided
+"""
+
+BATCH_SIZE_SQL = ADMISSION_DECISIONS_SQL + """
+SELECT batch_id,
+       count(*) AS n_files,
+       count(*) FILTER (WHERE selected) AS n_selected,
+       coalesce(sum(size_bytes) FILTER (WHERE selected), 0) AS selected_bytes,
+       count(*) FILTER (WHERE reason IS NULL) AS n_admitted,
+       coalesce(sum(size_bytes) FILTER (WHERE reason IS NULL), 0) AS admitted_bytes
+FROM decided GROUP BY batch_id
+"""

@@ -294,3 +294,47 @@ def dictionary_search(searches: DataFrame, dictionaries: DataFrame, top: int = 1
 
 def fold(col: Column) -> Column:
     return fold_udf(col)
+
+
+# Reference SQL (DuckDB) for the dictionary each request resolves to.
+DICTIONARY_LOOKUP_SQL = """
+SELECT j.job_id,
+       CASE WHEN coalesce(j.dict_tipo, '') <> '' AND coalesce(j.dict_nombre, '') <> '' THEN lower(j.dict_tipo)
+            WHEN lower(j.tipo) = 'auto' THEN 'rm' ELSE lower(j.tipo) END AS effective_tipo,
+       coalesce(d.dict_id, 'default') AS dict_id
+FROM queue_jobs j
+LEFT JOIN dictionaries d
+  ON coalesce(j.dict_tipo, '') <> '' AND coalesce(j.dict_nombre, '') <> ''
+ AND d.implemented AND d.dict_id IS NOT NULL
+ AND d.tipo = lower(j.dict_tipo) AND d.nombre = j.dict_nombre
+"""
+
+# Reference SQL (DuckDB) for each batch's dictionary chosen from file-name tokens.
+BATCH_DICTIONARY_SQL = """
+WITH ranked AS (
+  SELECT *, ends_with(file_name, '.csv') OR ends_with(file_name, '.zip') AS ext_ok,
+         row_number() OVER (PARTITION BY batch_id, file_name ORDER BY uploaded_at, upload_pos, file_id) AS rk
+  FROM extract_files
+), first_pass AS (
+  SELECT *, CASE WHEN NOT ext_ok THEN 'extension' WHEN rk > 1 THEN 'duplicate_name'
+                 WHEN NOT selected THEN 'not_selected' END AS r0
+  FROM ranked
+), keeps_csv AS (
+  SELECT DISTINCT batch_id FROM first_pass WHERE r0 IS NULL AND ends_with(file_name, '.csv')
+), admitted AS (
+  SELECT p.batch_id, p.file_name FROM first_pass p LEFT JOIN keeps_csv k USING (batch_id)
+  WHERE p.r0 IS NULL AND NOT (ends_with(p.file_name, '.zip') AND k.batch_id IS NOT NULL)
+), tokens AS (
+  SELECT batch_id,
+         nullif(regexp_extract(file_name, '(?i)(RM-[^._]+?)(?:_|\\.(?:csv|zip)|$)', 1), '') AS token
+  FROM admitted
+), per_batch AS (
+  SELECT batch_id, CAST(count(DISTINCT token) AS INTEGER) AS n_tokens, min(token) AS token
+  FROM tokens GROUP BY batch_id
+)
+SELECT b.batch_id, b.n_tokens, coalesce(d.dict_id, 'default') AS dict_id
+FROM per_batch b
+LEFT JOIN dictionaries d
+  ON b.n_tokens = 1 AND d.implemented AND d.dict_id IS NOT NULL AND d.tipo = 'rm'
+ AND lower(d.nombre) = lower(b.token)
+"""

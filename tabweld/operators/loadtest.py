@@ -54,3 +54,25 @@ def latency_percentiles_approx(requests: DataFrame) -> DataFrame:
         F.col("_p")[1].cast("bigint").alias("p95"),
         F.col("_p")[2].cast("bigint").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) for the per-test, per-level load summary with index percentiles.
+LOAD_TEST_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM load_requests),
+g AS (
+  SELECT test_id, concurrency,
+         count(*) FILTER (WHERE ok) AS ok_n,
+         count(*) FILTER (WHERE NOT ok) AS fail_n,
+         list_sort(list(ms)) AS s,
+         max(ms) AS max_ms,
+         coalesce(list_sort(list(user_no) FILTER (WHERE NOT ok)), []) AS fails,
+         min(started_at) AS started
+  FROM d GROUP BY test_id, concurrency
+)
+SELECT test_id, concurrency, ok_n, fail_n,
+       round(100.0 * ok_n / (ok_n + fail_n), 1) AS success_pct,
+       s[CAST(least(floor(0.5 * len(s)), len(s) - 1) AS BIGINT) + 1] AS p50,
+       s[CAST(least(floor(0.95 * len(s)), len(s) - 1) AS BIGINT) + 1] AS p95,
+       max_ms, fails[1:4] AS first_failures, started
+FROM g
+"""

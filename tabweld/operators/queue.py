@@ -103,3 +103,31 @@ def run_history(jobs: DataFrame) -> DataFrame:
         .withColumn("seq", F.row_number().over(newest_first).cast("int"))
         .select("job_id", "batch_id", "seq", (F.col("seq") == 1).alias("latest"))
     )
+
+
+# Reference SQL (DuckDB) for whole milliseconds waited per picked-up request.
+QUEUE_WAIT_SQL = """
+SELECT job_id, greatest(0, (epoch_us(processed_on) - epoch_us(enqueued_at)) // 1000) AS wait_ms
+FROM queue_jobs WHERE processed_on IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for requests over the run or wait limit.
+QUEUE_TIMEOUTS_SQL = """
+SELECT job_id, run_s, wait_s, coalesce(run_s > 300, false) AS run_limit, coalesce(wait_s > 900, false) AS wait_limit
+FROM (
+  SELECT job_id,
+         CASE WHEN finished_on IS NOT NULL
+              THEN (epoch_us(finished_on) - epoch_us(coalesce(processed_on, enqueued_at))) / 1e6 END AS run_s,
+         CASE WHEN processed_on IS NOT NULL
+              THEN greatest(0.0, (epoch_us(processed_on) - epoch_us(enqueued_at)) / 1e6) END AS wait_s
+  FROM queue_jobs
+) WHERE coalesce(run_s > 300, false) OR coalesce(wait_s > 900, false)
+"""
+
+# Reference SQL (DuckDB) for each batch's requests numbered newest first.
+RUN_HISTORY_SQL = """
+SELECT job_id, batch_id, seq, seq = 1 AS latest FROM (
+  SELECT job_id, batch_id,
+         CAST(row_number() OVER (PARTITION BY batch_id ORDER BY enqueued_at DESC, job_id DESC) AS INTEGER) AS seq
+  FROM queue_jobs)
+"""

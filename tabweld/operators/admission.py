@@ -60,7 +60,7 @@ def admit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def admitted_files(files: DataFrame) -> DataFrame:
+def admitted_files(files: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Admitted files with their content, ready to open.
 
     Row-local rules (extension, selection) filter the content scan
@@ -69,8 +69,9 @@ def admitted_files(files: DataFrame) -> DataFrame:
     and batches that keep a ``.csv``.  Joining those onto the content lets
     adaptive execution broadcast them while they are small and fall back to
     a shuffle join beyond that, so file bytes are not shuffled by default.
+    ``decided`` may pass decisions already computed by :func:`admit_files`.
     """
-    decided = admit_files(files)
+    decided = admit_files(files) if decided is None else decided
     losers = decided.filter(F.col("reason") == "duplicate_name").select("file_id")
     csv_batches = (
         decided.filter(F.col("admitted") & F.col("file_name").endswith(".csv"))

@@ -78,14 +78,15 @@ def lenient_regex_token(file_name: Column) -> Column:
     return F.when(token != "", token)
 
 
-def batch_dictionary(files: DataFrame, dictionaries: DataFrame) -> DataFrame:
+def batch_dictionary(files: DataFrame, dictionaries: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Dictionary of each batch with an admitted file, from the tokens in its file names.
 
     Exactly one distinct token (case-sensitive) that names an implemented
     ``rm`` dictionary, ignoring case, selects it; anything else selects
-    ``default``.
+    ``default``.  ``decided`` may pass decisions already computed by
+    :func:`tabweld.operators.admission.admit_files`.
     """
-    admitted = admit_files(files).filter("admitted")
+    admitted = (admit_files(files) if decided is None else decided).filter("admitted")
     per_batch = admitted.groupBy("batch_id").agg(
         F.count_distinct(strict_token(F.col("file_name"))).cast("int").alias("n_tokens"),
         F.min(strict_token(F.col("file_name"))).alias("_token"),

@@ -82,11 +82,12 @@ class ConsolidationRun:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return admit_files(self.files)
+        """Admission decision of every file (metadata only, one row per file), computed once."""
+        return self.keep(admit_files(self.files))
 
     @cached_property
     def admitted(self) -> DataFrame:
-        admitted = admitted_files(self.files)
+        admitted = admitted_files(self.files, self.decisions)
         if self.csv_only:
             admitted = admitted.filter(F.col("file_name").endswith(".csv"))
         if "csv_only" in self.files.columns:
@@ -105,7 +106,7 @@ class ConsolidationRun:
     def batch_dict(self) -> DataFrame:
         if self._batch_dict is not None:
             return self._batch_dict
-        return batch_dictionary(self.files, self.dictionaries)
+        return batch_dictionary(self.files, self.dictionaries, self.decisions)
 
     # -- catalogue ------------------------------------------------------------
 

@@ -9,10 +9,10 @@ file names; requests name one explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabweld.functions.names import fold_udf, norm_name, search_norm_udf
+from tabweld.functions.names import norm_name, search_norm_udf
 from tabweld.operators.admission import admit_files
 
 DEFAULT_DICT = "default"
@@ -278,8 +278,6 @@ def dictionary_search(searches: DataFrame, dictionaries: DataFrame, top: int = 1
     queries = searches.filter(F.col("query").isNotNull()).select(
         "search_id", "tipo", search_norm_udf("query").alias("_q")
     )
-    from pyspark.sql import Window
-
     rank_w = Window.partitionBy("search_id").orderBy(
         F.col("implemented").desc(), F.col("score").desc(), F.col("nombre").asc()
     )
@@ -293,10 +291,6 @@ def dictionary_search(searches: DataFrame, dictionaries: DataFrame, top: int = 1
     )
 
 
-def fold(col: Column) -> Column:
-    return fold_udf(col)
-
-
 # Reference SQL (DuckDB) for the dictionary each request resolves to.
 DICTIONARY_LOOKUP_SQL = """
 SELECT j.job_id,

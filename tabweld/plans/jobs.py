@@ -282,9 +282,6 @@ def latency_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.latency_percentiles_approx(read_table(spark, base_dir, "load_requests"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "DataFrame", "SparkSession", "F"}]
-
-
 # -- writers ----------------------------------------------------------------------------
 
 

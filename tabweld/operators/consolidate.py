@@ -11,7 +11,8 @@ the dictionary's order terms present, then the rest in first-seen order.
 
 All of this is computed on per-signature and per-batch column lists, which
 are small.  Records meet the result once, through a join with one plan row
-per block, and values are picked with higher-order functions in the JVM.
+per (batch, header), small enough to broadcast, and values are picked with
+higher-order functions in the JVM: after parsing, no record is shuffled.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ def block_order(file_name: Column, origin: Column) -> Column:
     return F.struct(file_name.endswith(".csv").alias("is_csv"), file_name.alias("name"), origin.alias("origin"))
 
 
+def file_of_origin(origin: Column) -> Column:
+    """File name of a block's origin (``file`` or ``file::member``)."""
+    return F.substring_index(origin, "::", 1)
+
+
 def _merge_key(name: Column) -> Column:
     n = norm_name(name)
     return F.when(n != "", F.concat(F.lit("n:"), n)).otherwise(F.concat(F.lit("x:"), name))
@@ -141,8 +147,11 @@ def batch_output_schema(batch_cols: DataFrame) -> DataFrame:
 
 
 def block_plans(m: HeaderMapping, sig_cols: DataFrame, batch_cols: DataFrame) -> DataFrame:
-    """One row per accepted block: how to build each output column from record fields.
+    """One row per batch and accepted header: how to build each output column from record fields.
 
+    A plan depends only on the batch's output columns and the header's
+    mapping, so it is keyed by ``(batch_id, header_key)``: a batch of
+    thousands of files exported from one report has a handful of plans.
     ``plan`` is an array, in output order (lineage column excluded), of
     ``struct(column_name, positions, fill)``: the value is the first
     non-null field among ``positions``, else ``fill`` when the block has no
@@ -152,11 +161,15 @@ def block_plans(m: HeaderMapping, sig_cols: DataFrame, batch_cols: DataFrame) ->
         "batch_id", "column_name", "position", F.explode("members").alias("col_name")
     )
     accepted = m.gate.filter("accepted").select("sig")
-    blocks = m.blocks.join(accepted, "sig", "left_semi").select("batch_id", "file_id", "origin", "sig")
-    block_cols = (
-        blocks.join(sig_cols, "sig")
+    headers = (
+        m.blocks.join(accepted, "sig", "left_semi")
+        .select("batch_id", "header_key", "sig")
+        .dropDuplicates(["batch_id", "header_key"])
+    )
+    header_cols = (
+        headers.join(sig_cols, "sig")
         .join(members, ["batch_id", "col_name"])
-        .groupBy("batch_id", "file_id", "origin", "column_name")
+        .groupBy("batch_id", "header_key", "column_name")
         .agg(
             F.array_sort(F.flatten(F.collect_list("positions"))).alias("positions"),
             F.max("fill").alias("fill"),
@@ -164,9 +177,9 @@ def block_plans(m: HeaderMapping, sig_cols: DataFrame, batch_cols: DataFrame) ->
     )
     out_cols = batch_cols.filter(F.col("column_name") != LINEAGE).select("batch_id", "column_name", "position")
     return (
-        blocks.join(out_cols, "batch_id")
-        .join(block_cols, ["batch_id", "file_id", "origin", "column_name"], "left")
-        .groupBy("batch_id", "file_id", "origin")
+        headers.join(out_cols, "batch_id")
+        .join(header_cols, ["batch_id", "header_key", "column_name"], "left")
+        .groupBy("batch_id", "header_key")
         .agg(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("position", "column_name", "positions", "fill"))),
@@ -195,7 +208,7 @@ def only_columns(plans: DataFrame, columns: list[str]) -> DataFrame:
 
 def wide_records(records: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per accepted record with ``values``: its output values in batch output order."""
-    return records.join(plans, ["batch_id", "file_id", "origin"]).select(
+    return records.join(plans, ["batch_id", "header_key"]).select(
         "batch_id",
         "file_id",
         "origin",
@@ -207,7 +220,7 @@ def wide_records(records: DataFrame, plans: DataFrame) -> DataFrame:
 
 def long_records(records: DataFrame, plans: DataFrame) -> DataFrame:
     """Consolidated records in long form: one row per record and output column."""
-    joined = records.join(plans, ["batch_id", "file_id", "origin"])
+    joined = records.join(plans, ["batch_id", "header_key"])
     cells = F.transform(
         "plan", lambda c: F.struct(c["column_name"].alias("column_name"), _pick(F.col("fields"), c).alias("value"))
     )

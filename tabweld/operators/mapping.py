@@ -52,9 +52,9 @@ FUZZY_SCHEMA = T.StructType(
 )
 
 
-def signature_key(dict_id: Column, header: Column) -> Column:
-    """Stable key of a (dictionary, header) pair; the header's order and case matter."""
-    return F.sha2(F.to_json(F.struct(dict_id.alias("d"), header.alias("h"))), 256)
+def signature_key(dict_id: Column, header_key: Column) -> Column:
+    """Stable key of a (dictionary, header) pair from the header's key; order and case matter."""
+    return F.sha2(F.concat_ws("|", dict_id, header_key), 256)
 
 
 def alias_map(terms: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def map_headers(
     """
     blocks = (
         usable.join(batch_dict.select("batch_id", "dict_id"), "batch_id")
-        .withColumn("sig", signature_key(F.col("dict_id"), F.col("header")))
+        .withColumn("sig", signature_key(F.col("dict_id"), F.col("header_key")))
     )
     blocks = keep(blocks)
     sigs = blocks.select("sig", "dict_id", "header").dropDuplicates(["sig"])

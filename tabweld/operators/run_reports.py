@@ -41,14 +41,15 @@ def catalogue_blocks(run) -> DataFrame:
 
 def parse_extract_records(run) -> DataFrame:
     """One row per data record and header position, values as text."""
-    headers = run.usable.select("batch_id", "file_id", "origin", "header")
+    # Distinct headers are few: this join is a broadcast, records are not shuffled.
+    headers = run.usable.select("header_key", "header").dropDuplicates(["header_key"])
     cells = F.arrays_zip(
         F.sequence(F.lit(0), F.size("header") - 1).alias("pos"),
         F.col("header").alias("header_name"),
         F.col("fields").alias("value"),
     )
     return (
-        run.records.join(headers, ["batch_id", "file_id", "origin"])
+        run.records.join(headers, "header_key")
         .select("batch_id", "origin", "record_no", F.inline(cells))
         .filter(F.col("header_name") != LINEAGE)
         .select("batch_id", "origin", "record_no", F.col("pos").cast("int"), "header_name", "value")
@@ -153,7 +154,7 @@ def best_dictionary_by_header(run) -> DataFrame:
     headers = run.usable.select("header").distinct()
     sigs = (
         headers.crossJoin(F.broadcast(with_core))
-        .withColumn("sig", M.signature_key(F.col("dict_id"), F.col("header")))
+        .withColumn("sig", F.sha2(F.to_json(F.struct("dict_id", "header")), 256))
     )
     finals = M.first_pass(sigs, run.terms).groupBy("sig").agg(F.collect_set("final0").alias("_finals"))
     rules = F.broadcast(run.rules.select("dict_id", "core", "min_required_match"))
@@ -438,10 +439,9 @@ def result_preview(run) -> DataFrame:
     inside each map task before the shuffle, so a large batch sends only
     seven candidate rows per task.
     """
-    order = run.blocks.select("batch_id", "file_id", "origin", C.block_order(F.col("file_name"), F.col("origin")).alias("_order"))
     ranked = (
         run.wide()
-        .join(order, ["batch_id", "file_id", "origin"])
+        .withColumn("_order", C.block_order(C.file_of_origin(F.col("origin")), F.col("origin")))
         .withColumn("row_no", F.row_number().over(Window.partitionBy("batch_id").orderBy("_order", "record_no")))
         .filter(F.col("row_no") <= PREVIEW_ROWS)
     )

@@ -20,6 +20,7 @@ import csv
 import gzip
 import hashlib
 import io
+import json
 import sys
 import zipfile
 import zlib
@@ -51,6 +52,7 @@ BLOCK_SCHEMA = T.StructType(
         T.StructField("encoding", T.StringType()),
         T.StructField("sep", T.StringType()),
         T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("header_key", T.StringType()),
         T.StructField("n_records", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("error", T.StringType()),
@@ -63,6 +65,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("file_id", T.LongType()),
         T.StructField("origin", T.StringType()),
+        T.StructField("header_key", T.StringType()),
         T.StructField("record_no", T.LongType()),
         T.StructField("fields", T.ArrayType(T.StringType())),
     ]
@@ -79,6 +82,7 @@ BLOCK_ARROW = pa.schema(
         ("encoding", pa.string()),
         ("sep", pa.string()),
         ("header", pa.list_(pa.string())),
+        ("header_key", pa.string()),
         ("n_records", pa.int64()),
         ("status", pa.string()),
         ("error", pa.string()),
@@ -91,6 +95,7 @@ RECORD_ARROW = pa.schema(
         ("batch_id", pa.int64()),
         ("file_id", pa.int64()),
         ("origin", pa.string()),
+        ("header_key", pa.string()),
         ("record_no", pa.int64()),
         ("fields", pa.list_(pa.string())),
     ]
@@ -170,6 +175,11 @@ def parse_block(data: bytes, sep_override: str | None = None) -> tuple[str, str,
     return encoding, sep, header, records
 
 
+def header_key(header: list[str]) -> str:
+    """Key naming an exact header (names, order and case): blocks with equal keys map alike."""
+    return hashlib.sha256(json.dumps(header, ensure_ascii=False).encode("utf-8")).hexdigest()
+
+
 def shape_record(fields: list[str], width: int) -> list[str | None]:
     """Cut or pad a record to the header width; empty fields become null."""
     out: list[str | None] = [f if f != "" else None for f in fields[:width]]
@@ -200,7 +210,7 @@ def _catalogue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 encoding, sep, header, records = parse_block(data, sep_override)
                 n_records = sum(1 for _ in records)
                 add(**base, n_bytes=len(data), encoding=encoding, sep=sep, header=header,
-                    n_records=n_records, status="ok" if n_records > 0 else "empty",
+                    header_key=header_key(header), n_records=n_records, status="ok" if n_records > 0 else "empty",
                     digest=hashlib.sha256(data).hexdigest())
         if len(rows["origin"]) >= OUTPUT_BATCH_ROWS:
             yield pa.RecordBatch.from_pydict(rows, schema=BLOCK_ARROW)
@@ -222,10 +232,12 @@ def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     continue
                 _enc, _sep, header, records = parse_block(data, sep_override)
                 width = len(header)
+                key = header_key(header)
                 for record_no, fields in enumerate(records, start=1):
                     rows["batch_id"].append(batch_id)
                     rows["file_id"].append(file_id)
                     rows["origin"].append(origin)
+                    rows["header_key"].append(key)
                     rows["record_no"].append(record_no)
                     rows["fields"].append(shape_record(fields, width))
                     if len(rows["origin"]) >= OUTPUT_BATCH_ROWS:
@@ -278,7 +290,9 @@ def records(spark: SparkSession, files: DataFrame) -> DataFrame:
     """One row per data record of every readable block: ``fields`` cut or padded to the header width.
 
     Empty fields are null; ``record_no`` counts data records from 1 in
-    block order, blank lines skipped.
+    block order, blank lines skipped.  ``header_key`` names the block's
+    header, so records find their column plan by (batch, header) without
+    any per-block lookup.
     """
     _limit_arrow_batches(spark)
     return spread(spark, _parse_input(files)).mapInArrow(_record_batches, RECORD_SCHEMA)

@@ -113,8 +113,7 @@ class ConsolidationRun:
     @cached_property
     def blocks(self) -> DataFrame:
         """Every block of every admitted file (corrupt and empty ones included)."""
-        meta = self.files.select("file_id", "batch_id", "uploaded_at")
-        return self.keep(extracts.catalogue(self.spark, self.admitted).join(meta, ["file_id", "batch_id"]))
+        return self.keep(extracts.catalogue(self.spark, self.admitted))
 
     @cached_property
     def usable(self) -> DataFrame:

@@ -57,6 +57,7 @@ BLOCK_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("error", T.StringType()),
         T.StructField("digest", T.StringType()),
+        T.StructField("uploaded_us", T.LongType()),
     ]
 )
 
@@ -87,6 +88,7 @@ BLOCK_ARROW = pa.schema(
         ("status", pa.string()),
         ("error", pa.string()),
         ("digest", pa.string()),
+        ("uploaded_us", pa.int64()),
     ]
 )
 
@@ -198,12 +200,13 @@ def _catalogue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         cols = batch.to_pydict()
         seps = cols.get("sep_override") or [None] * batch.num_rows
-        for batch_id, file_id, file_name, content, sep_override in zip(
-            cols["batch_id"], cols["file_id"], cols["file_name"], cols["content"], seps
+        uploads = cols.get("uploaded_us") or [None] * batch.num_rows
+        for batch_id, file_id, file_name, content, sep_override, uploaded_us in zip(
+            cols["batch_id"], cols["file_id"], cols["file_name"], cols["content"], seps, uploads
         ):
             for origin, container, data, error in open_container(file_name, content):
                 base = dict(batch_id=batch_id, file_id=file_id, file_name=file_name,
-                            origin=origin, container=container)
+                            origin=origin, container=container, uploaded_us=uploaded_us)
                 if data is None:
                     add(**base, status="corrupt", error=error)
                     continue
@@ -253,11 +256,17 @@ def _limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, ARROW_BATCH_BYTES)
 
 
-def _parse_input(files: DataFrame) -> DataFrame:
-    """The columns the parser reads; ``sep_override`` (optional) fixes the separator per file."""
-    cols = ["batch_id", "file_id", "file_name", "content"]
+def _parse_input(files: DataFrame, with_upload_time: bool = False) -> DataFrame:
+    """The columns the parser reads; ``sep_override`` (optional) fixes the separator per file.
+
+    The catalogue carries each file's upload time through (as microseconds),
+    so no join back to the file table is needed.
+    """
+    cols = [F.col(c) for c in ("batch_id", "file_id", "file_name", "content")]
     if "sep_override" in files.columns:
-        cols.append("sep_override")
+        cols.append(F.col("sep_override"))
+    if with_upload_time and "uploaded_at" in files.columns:
+        cols.append(F.unix_micros("uploaded_at").alias("uploaded_us"))
     return files.select(*cols)
 
 
@@ -283,7 +292,8 @@ def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     so later joins against it are cheap.
     """
     _limit_arrow_batches(spark)
-    return spread(spark, _parse_input(files)).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
+    blocks = spread(spark, _parse_input(files, with_upload_time=True)).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
+    return blocks.withColumn("uploaded_at", F.timestamp_micros("uploaded_us")).drop("uploaded_us")
 
 
 def records(spark: SparkSession, files: DataFrame) -> DataFrame:

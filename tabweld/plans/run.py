@@ -30,6 +30,7 @@ from tabweld.operators.dictionary import (
     dictionary_rules,
     terms_with_norms,
 )
+from tabweld.session import ship_package
 from tabweld.sources import extracts
 from tabweld.sources.tables import materialize, read_table
 
@@ -57,6 +58,7 @@ class ConsolidationRun:
         csv_only: bool = False,
         batches: DataFrame | None = None,
     ) -> None:
+        ship_package(spark)
         self.spark = spark
         self.files = files if batches is None else files.join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
         self.dictionaries = dictionaries

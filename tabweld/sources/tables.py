@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabweld.session import ship_package
+
 TABLES = (
     "extract_files",
     "dictionaries",
@@ -20,6 +22,7 @@ TABLES = (
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<base_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -32,6 +32,7 @@ from tabweld.operators import run_reports as R
 from tabweld.operators.mapping import LINEAGE
 from tabweld.operators.queue import wait_ms
 from tabweld.operators.runlog import tagged_messages
+from tabweld.session import ship_package
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -105,6 +106,7 @@ def run_log_errors_by_hour(
     Deduplication by ``run_id`` keeps one key per run in the state store
     (no watermark: a repeated delivery is ignored however late it arrives).
     """
+    ship_package(spark)
     reader = spark.readStream.schema(RUN_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -126,6 +128,7 @@ def queue_wait_windows(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the 10-minute queue-wait statistics stream over queue files in ``source``."""
+    ship_package(spark)
     reader = spark.readStream.schema(QUEUE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -157,6 +160,7 @@ def consolidate_landing(
     """
     from tabweld.plans.run import ConsolidationRun
 
+    ship_package(spark)
     reader = spark.readStream.schema(files_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

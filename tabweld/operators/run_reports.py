@@ -435,12 +435,13 @@ def metadata_json_lines(meta: DataFrame) -> DataFrame:
 def result_preview(run) -> DataFrame:
     """First seven consolidated records of each batch in output order, values trimmed.
 
-    The ``row_number() <= 7`` filter lets Spark apply the limit per batch
-    inside each map task before the shuffle, so a large batch sends only
-    seven candidate rows per task.
+    A batch's first seven records are among the first seven of each of its
+    blocks, so records past the seventh of their block are dropped right
+    after parsing; the ``row_number() <= 7`` filter then lets Spark apply
+    the limit per batch inside each map task before the shuffle.
     """
     ranked = (
-        run.wide()
+        C.wide_records(run.records.filter(F.col("record_no") <= PREVIEW_ROWS), run.plans)
         .withColumn("_order", C.block_order(C.file_of_origin(F.col("origin")), F.col("origin")))
         .withColumn("row_no", F.row_number().over(Window.partitionBy("batch_id").orderBy("_order", "record_no")))
         .filter(F.col("row_no") <= PREVIEW_ROWS)

@@ -95,14 +95,45 @@ def queue_concurrency_peak(jobs: DataFrame) -> DataFrame:
     )
 
 
-def run_history(jobs: DataFrame) -> DataFrame:
-    """Requests of each batch newest first (ties: larger job_id first), flagging the latest."""
-    newest_first = Window.partitionBy("batch_id").orderBy(F.col("enqueued_at").desc(), F.col("job_id").desc())
+def rank_within(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Add ``rank`` (1, 2, ...) within each ``key`` by ``order``, without a window per key.
+
+    Rows are range-partitioned on (key, order), so one key with a large
+    share of all rows spreads over many partitions.  Each partition numbers
+    its rows in sorted order; a small table of row counts per (key,
+    partition) gives each partition's offset within its key.  ``order``
+    must make rows unique within a key.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    sort_cols = [F.col(key), *order]
+    numbered = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    pieces = numbered.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (
-        jobs.select("job_id", "batch_id", "enqueued_at")
-        .withColumn("seq", F.row_number().over(newest_first).cast("int"))
-        .select("job_id", "batch_id", "seq", (F.col("seq") == 1).alias("latest"))
+        numbered.join(offsets.select(key, "_part", "_offset", "_first"), [key, "_part"])
+        .withColumn("rank", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int"))
+        .drop("_part", "_row", "_offset", "_first")
+    )
+
+
+def run_history(jobs: DataFrame) -> DataFrame:
+    """Requests of each batch newest first (ties: larger job_id first), flagging the latest.
+
+    A batch requested very often is ranked across many tasks (see
+    :func:`rank_within`), not sorted in one.
+    """
+    ranked = rank_within(
+        jobs.select("job_id", "batch_id", "enqueued_at"),
+        "batch_id",
+        [F.col("enqueued_at").desc(), F.col("job_id").desc()],
     )
+    return ranked.select("job_id", "batch_id", F.col("rank").alias("seq"), (F.col("rank") == 1).alias("latest"))
 
 
 # Reference SQL (DuckDB) for whole milliseconds waited per picked-up request.

@@ -97,3 +97,19 @@ def test_queue_wait_and_peak(spark):
     assert waits == {1: 1500, 2: 0, 3: 10000}
     peaks = {(r.fmt): r.peak for r in Q.queue_concurrency_peak(jobs).collect()}
     assert peaks == {"csv": 1, "xlsx": 1, "all": 2}
+
+
+def test_rank_within_spreads_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # One key holds most rows; a few keys hold one or two (made-up rows for the test).
+    rows = [(1, i, i % 7) for i in range(500)] + [(2, 1, 0), (3, 5, 1), (3, 6, 1)]
+    df = spark.createDataFrame(rows, "k long, id long, t long")
+    got = Q.rank_within(df, "k", [F.col("t").desc(), F.col("id").desc()], partitions=16)
+    want = df.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("k").orderBy(F.col("t").desc(), F.col("id").desc()))
+    )
+    assert sorted(map(tuple, got.select("k", "id", "rank").collect())) == sorted(
+        map(tuple, want.select("k", "id", "rank").collect())
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STATUS_COLUMNS = ("batch_id", "job_id", "state", "formato", "enqueued_at", "n_requests")
@@ -63,13 +63,13 @@ def merge_requests(spark: SparkSession, increment: DataFrame, table_dir: str) ->
         previous = None
     fresh = rows if seen is None else rows.join(seen, "job_id", "left_anti")
     fresh_counts = fresh.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_new"))
-    newest = Window.partitionBy("batch_id").orderBy(F.col("enqueued_at").desc(), F.col("job_id").desc())
     candidates = fresh.select("batch_id", "job_id", "state", "formato", "enqueued_at")
     if previous is not None:
         candidates = candidates.unionByName(previous.select("batch_id", "job_id", "state", "formato", "enqueued_at"))
-    # One candidate per new request plus one stored row per batch: the window holds a batch's
-    # new requests of this increment only.
-    winners = candidates.withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1").drop("_rank")
+    # Newest per batch by (enqueued_at, job_id): a grouped max, combined map-side.
+    winners = candidates.groupBy("batch_id").agg(
+        F.max_by(F.struct("job_id", "state", "formato", "enqueued_at"), F.struct("enqueued_at", "job_id")).alias("_w")
+    ).select("batch_id", "_w.*")
     counts = fresh_counts if previous is None else (
         previous.select("batch_id", F.col("n_requests").alias("_old"))
         .join(fresh_counts, "batch_id", "full_outer")

@@ -192,7 +192,7 @@ def first_pass(sigs: DataFrame, terms: DataFrame) -> DataFrame:
 def map_signatures(
     blocks: DataFrame, sigs: DataFrame, rules: DataFrame, terms: DataFrame, keep: Keep = _same
 ) -> HeaderMapping:
-    positions0 = keep(first_pass(sigs, terms))
+    positions0 = first_pass(sigs, terms)
 
     core_terms = F.broadcast(
         terms.filter(F.col("kind") == "core").select(
@@ -212,14 +212,12 @@ def map_signatures(
         .withColumn("score", ratio_udf(F.col("term_norm"), F.col("key")))
         .filter(F.col("score") >= NEAR_MISS_FLOOR)
     )
-    pairs = keep(pairs)
     fuzzy = (
         pairs.filter(F.col("score") >= FUZZY_RELEVANT)
         .select("sig", "core_pos", "term", "pos", "score")
         .groupBy("sig")
         .applyInPandas(_greedy_fuzzy, FUZZY_SCHEMA)
     )
-    fuzzy = keep(fuzzy)
 
     positions = (
         positions0.join(

@@ -98,7 +98,7 @@ class ConsolidationRun:
 
     @cached_property
     def terms(self) -> DataFrame:
-        return self.keep(terms_with_norms(self.raw_terms))
+        return terms_with_norms(self.raw_terms)
 
     @cached_property
     def rules(self) -> DataFrame:

@@ -4,8 +4,8 @@
 
 reads the folder (see :mod:`tabweld.sources.folder`), picks the dictionary
 from the file names (or takes ``dict_id``), consolidates, writes the wide
-tables, reports and metadata below ``out_dir`` and returns the metadata
-record.
+tables, reports and metadata below ``out_dir``, removes the run's own
+intermediate tables and returns the written metadata record.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.operators import run_reports as R
 from tabweld.plans.run import ConsolidationRun
 from tabweld.sources.folder import read_extract_folder
 from tabweld.sources.sinks import write_run
@@ -31,4 +30,5 @@ def consolidate_folder(
         override = spark.createDataFrame([(batch_id, dict_id)], "batch_id bigint, dict_id string")
     run = ConsolidationRun(spark, files, dictionaries, terms, batch_dict=override)
     write_run(run, out_dir)
-    return R.run_metadata(run)
+    run.release()
+    return spark.read.parquet(f"{out_dir}/metadata")

@@ -32,7 +32,7 @@ from tabweld.operators.dictionary import (
 )
 from tabweld.session import ship_package
 from tabweld.sources import extracts
-from tabweld.sources.tables import materialize, read_table
+from tabweld.sources.tables import materialize, read_table, remove_made
 
 PERCAPITA_DICT = "percapita_fonasa"
 
@@ -65,6 +65,7 @@ class ConsolidationRun:
         self.raw_terms = terms
         self._batch_dict = batch_dict
         self.csv_only = csv_only
+        self._made: list[str] = []
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, **kwargs) -> ConsolidationRun:
@@ -78,7 +79,11 @@ class ConsolidationRun:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Save a small, much-reused intermediate table (see :func:`materialize`)."""
-        return materialize(self.spark, df)
+        return materialize(self.spark, df, self._made)
+
+    def release(self) -> None:
+        """Delete the intermediate tables this run saved; its DataFrames are unusable afterwards."""
+        remove_made(self.spark, self._made)
 
     # -- inputs -------------------------------------------------------------
 

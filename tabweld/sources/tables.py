@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and continue from there.
 
     Used for the small, much-reused intermediate tables of a run (block
@@ -62,9 +62,24 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     path = scratch_dir(spark, "table")
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
 
 
+def remove_made(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this process created below the checkpoint root (and nothing else)."""
+    root = checkpoint_root(spark)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while paths:
+        path = paths.pop()
+        if not path.startswith(root + "/"):
+            continue
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -187,6 +187,7 @@ def consolidate_landing(
         for row in emptied.collect():
             empty = session.createDataFrame([], long.drop("batch_id").schema)
             empty.write.mode("overwrite").parquet(f"{out_dir}/long/batch_id={row['batch_id']}")
+        run.release()
 
     writer = (
         landing.writeStream.option("checkpointLocation", checkpoint)

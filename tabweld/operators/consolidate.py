@@ -85,8 +85,13 @@ def batch_columns(m: HeaderMapping, sig_cols: DataFrame) -> DataFrame:
     Columns: batch_id, dict_id, column_name, position, n_sources, members
     (the block-level names merged into it).
     """
-    blocks = m.blocks.select(
-        "batch_id", "dict_id", "sig", block_order(F.col("file_name"), F.col("origin")).alias("_order")
+    # Only the earliest block of each (batch, signature) can make a column first seen there.
+    blocks = (
+        m.blocks.select(
+            "batch_id", "dict_id", "sig", block_order(F.col("file_name"), F.col("origin")).alias("_order")
+        )
+        .groupBy("batch_id", "dict_id", "sig")
+        .agg(F.min("_order").alias("_order"))
     )
     seen = (
         blocks.join(sig_cols.select("sig", "col_name", "col_idx"), "sig")

@@ -26,6 +26,18 @@ COLUMN_CORRECTIONS = {"Prevision": "PrevisionSalud", "NombreLocal": "Local"}
 DEFAULT_CENTRE = "Centro"
 
 
+def batch_items(m: M.HeaderMapping, items: DataFrame, name: str) -> DataFrame:
+    """Per batch, the set of ``_item`` values of its distinct accepted signatures.
+
+    Drift items (renamed pairs, missing terms, extras) depend on the
+    signature only, so sets are built over (batch, signature) pairs rather
+    than over every block.
+    """
+    accepted_sigs = m.gate.filter("accepted").select("sig")
+    batch_sigs = m.blocks.join(accepted_sigs, "sig", "left_semi").select("batch_id", "sig").distinct()
+    return batch_sigs.join(items.distinct(), "sig").groupBy("batch_id").agg(F.collect_set("_item").alias(name))
+
+
 # -- catalogue views ---------------------------------------------------------
 
 
@@ -274,9 +286,13 @@ def frequent_extras_approx(run, support: float = 0.005) -> DataFrame:
     Counts are exact: a grouped count with map-side combining is already
     the scalable way to count names, so no sketch error is added.
     """
-    occ = M.extras_report(run.mapping).select("batch_id", "Archivo", "ColumnaExtra").distinct()
-    counts = occ.groupBy("ColumnaExtra").agg(F.count(F.lit(1)).alias("est_count"))
-    total = occ.agg(F.count(F.lit(1)).alias("_n"))
+    m = run.mapping
+    accepted_blocks = m.blocks.join(m.gate.filter("accepted").select("sig"), "sig", "left_semi")
+    blocks_per_sig = accepted_blocks.groupBy("sig").agg(F.count(F.lit(1)).alias("_n"))
+    # One occurrence per (block, extra): a signature's extras occur once in each of its blocks.
+    occ = M.sig_extras(m).join(blocks_per_sig, "sig")
+    counts = occ.groupBy("ColumnaExtra").agg(F.sum("_n").cast("bigint").alias("est_count"))
+    total = occ.agg(F.sum("_n").alias("_n"))
     return (
         counts.crossJoin(F.broadcast(total))
         .filter(F.col("est_count") >= F.lit(support) * F.col("_n"))
@@ -298,11 +314,9 @@ def consolidate_without_extras(run) -> DataFrame:
         "plan", F.filter("plan", lambda c: F.array_contains(F.col("_known"), c["column_name"]))
     ).drop("_known")
     data = C.long_records(run.records, plans)
-    dropped = (
-        M.extras_report(run.mapping)
-        .groupBy("batch_id")
-        .agg(F.count_distinct("ColumnaExtra").alias("_n"))
-    )
+    dropped = batch_items(
+        run.mapping, M.sig_extras(run.mapping).select("sig", F.col("ColumnaExtra").alias("_item")), "_set"
+    ).select("batch_id", F.size("_set").alias("_n"))
     dropped = (
         keeps_any.select("batch_id")
         .join(dropped, "batch_id", "left")
@@ -400,11 +414,18 @@ def run_metadata(run) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("columnas"),
         F.sum(F.when(F.col("column_name") != LINEAGE, F.col("n_sources") - 1)).cast("int").alias("columnas_unidas"),
     )
-    renamed = M.renamed_report(m).groupBy("batch_id").agg(
-        F.collect_set(F.concat_ws(" -> ", "ColumnaOriginal", "ColumnaFinal")).alias("_ren")
+    sig_renamed = m.positions.filter(F.col("final") != F.col("original")).select(
+        "sig", F.concat_ws(" -> ", "original", "final").alias("_item")
+    )
+    present = m.positions.select("sig", F.col("final").alias("_item")).distinct()
+    sig_missing = (
+        m.gate.select("sig", F.explode("core").alias("_item"))
+        .join(present, ["sig", "_item"], "left_anti")
     )
-    missing = M.missing_core_report(m).groupBy("batch_id").agg(F.collect_set("ColumnaRequerida").alias("_mis"))
-    extras = M.extras_report(m).groupBy("batch_id").agg(F.collect_set("ColumnaExtra").alias("_ext"))
+    sig_extras = M.sig_extras(m).select("sig", F.col("ColumnaExtra").alias("_item"))
+    renamed = batch_items(m, sig_renamed, "_ren")
+    missing = batch_items(m, sig_missing, "_mis")
+    extras = batch_items(m, sig_extras, "_ext")
     empty = F.array().cast("array<string>")
     return (
         sizes.join(cols, "batch_id")

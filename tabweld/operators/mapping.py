@@ -18,6 +18,10 @@ Per header position, in order of precedence:
 
 The key of a position is the norm of its suffix-stripped name, so a name
 with two suffixes (``X.1.2``) loses both.
+
+Fuzzy candidates are found without forming every (term, position) pair:
+a term meets only positions whose key length lies in the band its score
+floor allows, then a Levenshtein bound prunes further; both are lossless.
 """
 
 from __future__ import annotations
@@ -205,9 +209,20 @@ def map_signatures(
         .join(core_terms, "dict_id")
         .join(present, ["sig", "term"], "left_anti")
     )
-    candidates = positions0.filter(F.col("reason0") == "original").select("sig", "pos", "original", "key")
+    candidates = positions0.filter(F.col("reason0") == "original").select(
+        "sig", "pos", "original", "key", F.length("key").alias("_len")
+    )
+    # Length band: ratio >= 0.8 needs 2*min(la, lb) >= 0.8*(la + lb), i.e. lb in
+    # [ceil(2*la/3), floor(3*la/2)].  Each missing term is listed under every length in
+    # its band and meets only candidates of those lengths: no pair outside the band is formed.
+    term_len = F.length("term_norm")
+    banded = missing.withColumn(
+        "_len",
+        F.explode(F.sequence(F.ceil(term_len * 2 / 3).cast("int"), F.floor(term_len * 3 / 2).cast("int"))),
+    )
     pairs = (
-        missing.join(candidates, "sig")
+        banded.join(candidates, ["sig", "_len"])
+        .drop("_len")
         .filter(may_reach(F.col("term_norm"), F.col("key"), NEAR_MISS_FLOOR))
         .withColumn("score", ratio_udf(F.col("term_norm"), F.col("key")))
         .filter(F.col("score") >= NEAR_MISS_FLOOR)

@@ -104,30 +104,26 @@ def batch_dictionary(files: DataFrame, dictionaries: DataFrame, decided: DataFra
     )
 
 
-def _catalogue_names(dictionaries: DataFrame) -> DataFrame:
-    """One row holding every catalogue name, longest first, with its searchable remainder."""
-    entries = dictionaries.select(
-        F.struct(
-            (-F.length("nombre")).alias("neg_len"),
-            F.col("nombre"),
-            F.lower(F.regexp_replace("nombre", CATALOGUE_PREFIX, "")).alias("rest"),
-        ).alias("e")
-    )
-    return entries.agg(F.array_sort(F.collect_list("e")).alias("_names"))
+def _catalogue_names(dictionaries: DataFrame) -> Column:
+    """Every catalogue name, longest first (ties by name), with its searchable remainder.
+
+    The catalogue is a fixed table of about a hundred rows, so it becomes a
+    literal array carried by the expression rather than a joined table.
+    """
+    rows = dictionaries.select(
+        "nombre", F.lower(F.regexp_replace("nombre", CATALOGUE_PREFIX, "")).alias("rest")
+    ).distinct().collect()
+    ordered = sorted(rows, key=lambda r: (-len(r["nombre"]), r["nombre"]))
+    return F.array(*[F.struct(F.lit(r["nombre"]).alias("nombre"), F.lit(r["rest"]).alias("rest")) for r in ordered])
 
 
 def with_lenient_token(files: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add ``token``: the 'RM-' token of the name, else the longest catalogue name found inside it."""
-    names = F.broadcast(_catalogue_names(dictionaries))
     lowered = F.lower(F.col("file_name"))
     fallback = F.try_element_at(
-        F.filter("_names", lambda e: F.instr(lowered, e["rest"]) > 0), F.lit(1)
+        F.filter(_catalogue_names(dictionaries), lambda e: F.instr(lowered, e["rest"]) > 0), F.lit(1)
     )["nombre"]
-    return (
-        files.crossJoin(names)
-        .withColumn("token", F.coalesce(lenient_regex_token(F.col("file_name")), fallback))
-        .drop("_names")
-    )
+    return files.withColumn("token", F.coalesce(lenient_regex_token(F.col("file_name")), fallback))
 
 
 def infer_dictionary_lenient(files: DataFrame, dictionaries: DataFrame) -> DataFrame:

@@ -82,11 +82,10 @@ def queue_concurrency_peak(jobs: DataFrame) -> DataFrame:
         .groupBy("day", "fmt")
         .agg(F.max("running").cast("int").alias("peak"))
     )
-    days = runs.select("day").distinct()
-    fmts = days.sparkSession.createDataFrame([(k, v) for k, v in CONCURRENCY_LIMITS.items()], "fmt string, limit int")
+    limits = F.array(*[F.struct(F.lit(k).alias("fmt"), F.lit(v).alias("limit")) for k, v in CONCURRENCY_LIMITS.items()])
+    days = runs.select("day").distinct().select("day", F.inline(limits))
     return (
-        days.crossJoin(F.broadcast(fmts))
-        .join(peaks, ["day", "fmt"], "left")
+        days.join(peaks, ["day", "fmt"], "left")
         .select(
             "day", "fmt",
             F.coalesce("peak", F.lit(0)).cast("int").alias("peak"),

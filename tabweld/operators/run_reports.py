@@ -162,10 +162,11 @@ def best_dictionary_by_header(run) -> DataFrame:
     Alias and normalised matching only.  Computed per distinct header and
     dictionary (three to a handful of dictionaries), then joined to blocks.
     """
-    with_core = run.rules.filter(F.size("core") > 0).select("dict_id")
+    # The implemented dictionaries form a fixed, small catalogue: their ids become a literal list.
+    with_core = sorted(r.dict_id for r in run.rules.filter(F.size("core") > 0).select("dict_id").collect())
     headers = run.usable.select("header").distinct()
     sigs = (
-        headers.crossJoin(F.broadcast(with_core))
+        headers.withColumn("dict_id", F.explode(F.array(*[F.lit(d) for d in with_core])))
         .withColumn("sig", F.sha2(F.to_json(F.struct("dict_id", "header")), 256))
     )
     finals = M.first_pass(sigs, run.terms).groupBy("sig").agg(F.collect_set("final0").alias("_finals"))
@@ -292,12 +293,9 @@ def frequent_extras_approx(run, support: float = 0.005) -> DataFrame:
     # One occurrence per (block, extra): a signature's extras occur once in each of its blocks.
     occ = M.sig_extras(m).join(blocks_per_sig, "sig")
     counts = occ.groupBy("ColumnaExtra").agg(F.sum("_n").cast("bigint").alias("est_count"))
-    total = occ.agg(F.sum("_n").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("est_count") >= F.lit(support) * F.col("_n"))
-        .select("ColumnaExtra", "est_count")
-    )
+    # One number: the total count of occurrences.
+    total = occ.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    return counts.filter(F.col("est_count") >= F.lit(support * total)).select("ColumnaExtra", "est_count")
 
 
 # -- consolidated table views -----------------------------------------------------

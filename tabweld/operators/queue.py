@@ -161,3 +161,26 @@ SELECT job_id, batch_id, seq, seq = 1 AS latest FROM (
          CAST(row_number() OVER (PARTITION BY batch_id ORDER BY enqueued_at DESC, job_id DESC) AS INTEGER) AS seq
   FROM queue_jobs)
 """
+
+# Reference SQL (DuckDB) for peak simultaneous runs per start day and format.
+QUEUE_CONCURRENCY_PEAK_SQL = """
+WITH runs AS (
+  SELECT CAST(processed_on AS DATE) AS day, lower(formato) AS fmt, processed_on, finished_on
+  FROM queue_jobs
+  WHERE processed_on IS NOT NULL AND finished_on IS NOT NULL AND finished_on > processed_on
+), tagged AS (
+  SELECT day, fmt, processed_on, finished_on FROM runs
+  UNION ALL SELECT day, 'all', processed_on, finished_on FROM runs
+), events AS (
+  SELECT day, fmt, processed_on AS t, 1 AS delta FROM tagged
+  UNION ALL SELECT day, fmt, finished_on AS t, -1 AS delta FROM tagged
+), sweep AS (
+  SELECT day, fmt, sum(delta) OVER (PARTITION BY day, fmt ORDER BY t, delta
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM events
+), peaks AS (SELECT day, fmt, max(running) AS peak FROM sweep GROUP BY day, fmt),
+limits AS (SELECT * FROM (VALUES ('csv', 8), ('xlsx', 4), ('all', 8)) AS l(fmt, lim)),
+days AS (SELECT DISTINCT day FROM runs)
+SELECT d.day, l.fmt, CAST(coalesce(p.peak, 0) AS INTEGER) AS peak, coalesce(p.peak, 0) > l.lim AS over
+FROM days d CROSS JOIN limits l LEFT JOIN peaks p ON p.day = d.day AND p.fmt = l.fmt
+"""

@@ -45,7 +45,9 @@ class ConsolidationRun:
     the run to the listed batch ids (a DataFrame with ``batch_id``).  Per-file
     options may come as columns of ``files``: ``csv_only`` (boolean) drops
     that batch's ``.zip`` files after admission, ``sep_override`` fixes the
-    separator instead of sniffing it.
+    separator instead of sniffing it.  ``catalogue`` may pass block rows
+    already parsed (see :func:`tabweld.sources.extracts.catalogue`) for any
+    superset of the files; only admitted files' blocks are used.
     """
 
     def __init__(
@@ -57,6 +59,7 @@ class ConsolidationRun:
         batch_dict: DataFrame | None = None,
         csv_only: bool = False,
         batches: DataFrame | None = None,
+        catalogue: DataFrame | None = None,
     ) -> None:
         ship_package(spark)
         self.spark = spark
@@ -66,6 +69,7 @@ class ConsolidationRun:
         self._batch_dict = batch_dict
         self.csv_only = csv_only
         self._made: list[str] = []
+        self._catalogue = catalogue
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, **kwargs) -> ConsolidationRun:
@@ -120,6 +124,9 @@ class ConsolidationRun:
     @cached_property
     def blocks(self) -> DataFrame:
         """Every block of every admitted file (corrupt and empty ones included)."""
+        if self._catalogue is not None:
+            admitted_ids = self.admitted.select("file_id", "batch_id")
+            return self.keep(self._catalogue.join(admitted_ids, ["file_id", "batch_id"], "left_semi"))
         return self.keep(extracts.catalogue(self.spark, self.admitted))
 
     @cached_property

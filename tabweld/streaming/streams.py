@@ -33,6 +33,7 @@ from tabweld.operators.mapping import LINEAGE
 from tabweld.operators.queue import wait_ms
 from tabweld.operators.runlog import tagged_messages
 from tabweld.session import ship_package
+from tabweld.sources import extracts
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -152,10 +153,12 @@ def consolidate_landing(
 ) -> StreamingQuery:
     """Start continuous consolidation of extract files landing in ``source``.
 
-    Each micro-batch (1) records its file rows under ``seen/``, keyed by
-    epoch so a replay rewrites the same folder, (2) takes every batch it
-    touches, (3) recomputes those batches from all their files seen so far
-    and (4) replaces their partitions in ``long/`` and ``metadata/``.
+    Each micro-batch (1) records its file rows under ``seen/`` and their
+    parsed blocks under ``catalogue/``, keyed by epoch so a replay rewrites
+    the same folders, (2) takes every batch it touches, (3) recomputes those
+    batches from all their files and blocks seen so far (files are parsed
+    once for the catalogue; records of a touched batch are read again) and
+    (4) replaces their partitions in ``long/`` and ``metadata/``.
     A batch that no longer has accepted rows gets an empty partition.
     """
     from tabweld.plans.run import ConsolidationRun
@@ -169,10 +172,22 @@ def consolidate_landing(
     def process(increment: DataFrame, epoch: int) -> None:
         session = increment.sparkSession
         increment.write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch:012d}")
+        # A file's blocks never change once it has landed: parse each new file once for the
+        # catalogue (extension is the only admission rule that needs no other file).
+        name = F.col("file_name")
+        landed = session.read.parquet(f"{out_dir}/seen/epoch={epoch:012d}")
+        extracts.catalogue(session, landed.filter(name.endswith(".csv") | name.endswith(".zip"))).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/catalogue/epoch={epoch:012d}")
         touched = increment.select("batch_id").distinct()
         seen = session.read.parquet(f"{out_dir}/seen").drop("epoch").dropDuplicates(["file_id"])
         files = seen.join(touched, "batch_id", "left_semi")
-        run = ConsolidationRun(session, files, dictionaries, terms)
+        blocks = (
+            session.read.parquet(f"{out_dir}/catalogue").drop("epoch")
+            .join(touched, "batch_id", "left_semi")
+            .dropDuplicates(["file_id", "origin"])
+        )
+        run = ConsolidationRun(session, files, dictionaries, terms, catalogue=blocks)
         long = run.long()
         (
             long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabweld.functions.dates import utc_date
+
 RUN_LIMIT_S = 300.0
 WAIT_LIMIT_S = 900.0
 # Concurrency limits per output format ('all' = any format).
@@ -59,7 +61,7 @@ def queue_concurrency_peak(jobs: DataFrame) -> DataFrame:
         & F.col("finished_on").isNotNull()
         & (F.col("finished_on") > F.col("processed_on"))
     ).select(
-        F.to_date("processed_on").alias("day"),
+        utc_date(F.col("processed_on")).alias("day"),
         F.lower("formato").alias("fmt"),
         "processed_on",
         "finished_on",

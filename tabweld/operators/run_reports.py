@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabweld.functions.dates import utc_month
 from tabweld.functions.names import norm_name, safe_part_udf, strip_suffix, trim_ws, usable
 from tabweld.operators import consolidate as C
 from tabweld.operators import mapping as M
@@ -244,7 +245,7 @@ def drift_by_month(run) -> DataFrame:
     )
     acc = F.col("accepted")
     return (
-        m.blocks.select("sig", "dict_id", F.trunc("uploaded_at", "month").cast("date").alias("month"))
+        m.blocks.select("sig", "dict_id", utc_month(F.col("uploaded_at")).alias("month"))
         .join(flags, "sig")
         .groupBy("dict_id", "month")
         .agg(
@@ -264,7 +265,7 @@ def distinct_header_names_approx(run, rsd: float = 0.01) -> DataFrame:
     (signature, norm) pairs joined to the blocks of each month.
     """
     m = run.mapping
-    blocks = m.blocks.select("sig", "dict_id", F.trunc("uploaded_at", "month").cast("date").alias("month"))
+    blocks = m.blocks.select("sig", "dict_id", utc_month(F.col("uploaded_at")).alias("month"))
     raw = m.sigs.select("sig", F.explode("header").alias("raw")).distinct()
     norms = raw.select("raw").distinct().withColumn("norm", norm_name("raw"))
     sig_norms = raw.join(norms, "raw").filter(F.col("norm") != "").select("sig", "norm").distinct()

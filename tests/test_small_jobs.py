@@ -113,3 +113,18 @@ def test_rank_within_spreads_a_hot_key(spark):
     assert sorted(map(tuple, got.select("k", "id", "rank").collect())) == sorted(
         map(tuple, want.select("k", "id", "rank").collect())
     )
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark, data_dir):
+    from tabweld.plans import jobs
+
+    base = f"{data_dir}/sf0.1"
+    wanted = {name: sorted(map(tuple, fn(spark, base).collect()))
+              for name, fn in (("peak", jobs.queue_concurrency_peak), ("trend", jobs.metadata_drift_trend))}
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        got = {name: sorted(map(tuple, fn(spark, base).collect()))
+               for name, fn in (("peak", jobs.queue_concurrency_peak), ("trend", jobs.metadata_drift_trend))}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == wanted

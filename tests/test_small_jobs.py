@@ -128,3 +128,18 @@ def test_dates_are_utc_whatever_the_session_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == wanted
+
+
+def test_remove_made_only_touches_its_own_folders(spark):
+    import os
+    import tempfile
+
+    from tabweld.sources.tables import materialize, remove_made
+
+    made: list[str] = []
+    materialize(spark, spark.range(3), made)
+    outside = tempfile.mkdtemp(prefix="tw-keep-")
+    paths = list(made) + [outside]
+    remove_made(spark, paths)
+    assert not os.path.exists(made[0].replace("file:", ""))
+    assert os.path.isdir(outside)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import bpe
-from tabweld.sources.tables import read_table
+from tabweld.llm import bpe, minhash, token_store
+from tabweld.sources.tables import read_table, scratch_dir
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,3 +18,15 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def store_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as seekable token files and describe what the files hold."""
+    folder = scratch_dir(spark, "token-files")
+    token_store.store(read_table(spark, tables_dir, "documents"), folder)
+    return token_store.read_digests(spark, folder).select("doc_id", "start", "digest.n_tokens", "digest.ids_crc32")
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-copies among all documents and mark the one to keep of each group."""
+    return minhash.near_copies(read_table(spark, tables_dir, "documents"), percent=85)

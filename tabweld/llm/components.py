@@ -47,11 +47,8 @@ def pair_tasks(members: DataFrame, group: list[str], node: str, block_rows: int)
 
     A group of up to ``block_rows`` rows is one task.  A larger one is cut
     into blocks by a hash of ``node``, with one task for every two blocks, so a
-    group that holds much of the table is never gathered whole.  Adds
-    ``blocks`` (0 or 1 for the row's place) and ``task`` (a key).
-
-    ``half`` tells the first block of a task from the second; in the task of a
-    single block all rows have half 0.
+    group that holds much of the table is never gathered whole.  Adds ``task``, a
+    key, and ``half``, which tells the first block of a task (0) from the second.
     """
     sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
     dealt = members.join(sizes.where("n_blocks > 1"), group, "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import bpe, minhash, token_store
+from tabweld.llm import ann, bpe, cap_filters, minhash, token_store
 from tabweld.sources.tables import read_table, scratch_dir
 
 
@@ -30,3 +30,14 @@ def store_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-copies among all documents and mark the one to keep of each group."""
     return minhash.near_copies(read_table(spark, tables_dir, "documents"), percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every vector whose id is divisible by 20."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return ann.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_equal_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link near-equal vectors of the same label and mark the one to keep of each group."""
+    return cap_filters.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import ann, bpe, cap_filters, minhash, token_store
+from tabweld.llm import ann, bpe, cap_filters, minhash, repeats, token_store
 from tabweld.sources.tables import read_table, scratch_dir
 
 
@@ -41,3 +41,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_equal_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link near-equal vectors of the same label and mark the one to keep of each group."""
     return cap_filters.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every 400-byte string that occurs twice and describe what is left of each document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, length=400).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ _PLACE = _rng.integers(1, 1 << 63, 64, np.uint64) | np.uint64(1)
 _powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     """Powers of an odd number modulo 2**64, and of its inverse."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, 2 * SLICE_BYTES)
@@ -54,7 +54,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     sums = np.add.reduceat(_BYTE[data] * up[: len(data)], starts)
     return mix(sums * down[starts]), np.searchsorted(starts, offsets)
 

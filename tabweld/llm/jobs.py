@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import ann, bpe, cap_filters, minhash, repeats, token_store
+from tabweld.llm import ann, bpe, cap_filters, minhash, repeats, suffix_tree_lm, token_store
 from tabweld.sources.tables import read_table, scratch_dir
 
 
@@ -47,3 +47,13 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut every 400-byte string that occurs twice and describe what is left of each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs, length=400).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a model of four fifths of them; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = suffix_tree_lm.score(docs, ~held_out)
+    return scored.withColumn("held_out", ~F.col("training")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -59,11 +59,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(sums * down[starts]), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct hashes of its ``width``-word shingles.
+def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of texts, about a megabyte of text at a time.
 
-    A text with fewer words has its whole word sequence as its one shingle;
-    a null text or one without words has none.
+    Yields the hashes and, for the texts of this part, where each begins among
+    them (one more entry closes the last text).  Null counts as empty.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -71,8 +71,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1)
-        offsets = ends[at : to + 1] - ends[at]
-        words, first = word_hashes(data[ends[at] : ends[to]], offsets)
+        yield word_hashes(data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
+        at = to
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes of its ``width``-word shingles.
+
+    A text with fewer words has its whole word sequence as its one shingle;
+    a null text or one without words has none.
+    """
+    for words, first in hashed_words(texts):
         n = max(0, len(words) - width + 1)
         full = np.zeros(n, np.uint64)
         for k in range(width):
@@ -85,4 +94,3 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield mix((words[a:b] * _PLACE[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a))
             else:
                 yield full[:0]
-        at = to

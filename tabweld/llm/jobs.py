@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import ann, bpe, cap_filters, minhash, repeats, suffix_tree_lm, token_store
+from tabweld.llm import ann, bpe, cap_filters, minhash, quality, repeats, suffix_tree_lm, token_store
 from tabweld.sources.tables import read_table, scratch_dir
 
 
@@ -57,3 +57,9 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("held_out", ~F.col("training")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def rate_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge all documents by their text and by the other documents of their source and language section."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality.rate_documents(docs, read_table(spark, tables_dir, "labels"), F.col("source"), F.col("lang"))

@@ -59,11 +59,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(sums * down[starts]), np.searchsorted(starts, offsets)
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes of texts, about a megabyte of text at a time.
+def text_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of texts, about a megabyte at a time, and where each text begins among them.
 
-    Yields the hashes and, for the texts of this part, where each begins among
-    them (one more entry closes the last text).  Null counts as empty.
+    One more entry closes the last text of a part.  Null counts as empty.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -71,10 +70,16 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1)
-        yield word_hashes(data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
+        yield data[ends[at] : ends[to]], ends[at : to + 1] - ends[at]
         at = to
 
 
+def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of the same parts, and where each text begins among them."""
+    for data, offsets in text_parts(texts):
+        yield word_hashes(data, offsets)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``width``-word shingles.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import ann, bpe, cap_filters, minhash, quality, repeats, suffix_tree_lm, token_store
+from tabweld.llm import ann, bpe, cap_filters, minhash, mixing, quality, repeats, suffix_tree_lm, token_store
 from tabweld.sources.tables import read_table, scratch_dir
 
 
@@ -63,3 +63,17 @@ def rate_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge all documents by their text and by the other documents of their source and language section."""
     docs = read_table(spark, tables_dir, "documents")
     return quality.rate_documents(docs, read_table(spark, tables_dir, "labels"), F.col("source"), F.col("lang"))
+
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
+
+
+def fit_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit how often to use each document so that languages reach their target shares of tokens.
+
+    The labelled documents train the language classifier; every document keeps
+    a rate of at least one, so no document is lost.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    labelled = docs.join(read_table(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    rates = mixing.fit_rates(docs, labelled.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_TARGETS, least=1.0)
+    return rates.withColumn("uses", mixing.copies(F.col("rate"), F.col("doc_id")))

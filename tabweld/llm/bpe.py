@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tabweld.llm.arrow import with_batch_columns
 
@@ -70,6 +71,7 @@ class WordEncoder:
         self.tokens_at.make_automaton()
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.splitter = Tokenizer.from_str(json.dumps(spec)).pre_tokenizer
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.bytes = {b: c for b, c in byte_characters().items() if chr(b) != c}
         self.by_word: dict[str, tuple[bytes, str]] = {}
@@ -154,9 +156,16 @@ class WordEncoder:
             if not piece.isascii():
                 # Letters are lowered one by one, so a final sigma is not special.
                 piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            done += [get(w) or make(w) for w in self.words.findall(piece.lower())]
+            done += [get(w) or make(w) for w in self._split(piece.lower())]
         return b"".join([d[0] for d in done]), " ".join([d[1] for d in done])
 
+    def _split(self, text: str) -> list[str]:
+        """The words of a lower-case text."""
+        if text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text)):
+            return self.words.findall(text)
+        # Whether a character newer than Python's tables is a letter only the vocabulary's library can tell.
+        return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
+
     def decode(self, ids) -> str:
         return " ".join([self.names[i] for i in ids])
 

@@ -50,7 +50,7 @@ def cap_height(dims: int, share: float) -> float:
 def filters_of(units: np.ndarray, size: int) -> list[np.ndarray]:
     """For each unit vector, the sorted numbers of the filters that it passes in any code."""
     if units.shape[1] < 2:
-        return [np.array([int(v[0] > 0)]) for v in units]
+        return [np.array([int(v[0] > 0)], np.int32) for v in units]
     codes = [_listed(units @ rotation(units.shape[1], code), size, code * size**2) for code in range(CODES)]
     return [np.concatenate(own) for own in zip(*codes, strict=True)]
 
@@ -77,10 +77,17 @@ def _listed(turned: np.ndarray, size: int, base: int) -> list[np.ndarray]:
             sums = (a[top][:, None] + b[best]).ravel()
             pick = np.argsort(-sums)[:LEAST_FILTERS]
             own = (top[:, None] * size + best).ravel()[pick]
-        found.append(np.sort(own) + base)
+        found.append((np.sort(own) + base).astype(np.int32))
     return found
 
 
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in doubles, also where squares would overflow."""
+    rows = rows.astype(np.float64)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def links_in(units: np.ndarray, halves: np.ndarray, copies: np.ndarray, lists: list[np.ndarray], bucket: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links among the vectors that pass one filter.
 
@@ -132,6 +139,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, vector: str = "embeddi
     classes = materialize(spark, classes)
     size = int(min(4096, max(16, np.ceil(classes.count() ** 0.5 / 2))))
 
+    number = np.float32 if rows.schema["vector"].dataType.elementType.typeName() == "float" else np.float64
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column(1).value_lengths().to_numpy()
@@ -139,29 +148,28 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, vector: str = "embeddi
                 own = pa.array(np.flatnonzero(lengths == n))
                 part = batch.take(own)
                 whole = to_matrix(part.column(1))
-                units = whole / np.linalg.norm(whole, axis=1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                lists = filters_of(units, size)
+                lists = filters_of(unit_rows(whole), size)
+                packed = [x.tobytes() for x in whole.astype(number)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(lists, pa.list_(pa.int64())), pa.array([x.tobytes() for x in units], pa.binary())],
-                    names=["rep", "filters", "unit"],
+                    [part.column(0), pa.array(lists, pa.list_(pa.int32())), pa.array([x.tobytes() for x in lists]), pa.array(packed, pa.binary())],
+                    names=["rep", "filters", "list", "packed"],
                 )
 
-    decoded = classes.select("rep", "vector").mapInArrow(decode, "rep long, filters array<long>, unit binary")
+    decoded = classes.select("rep", "vector").mapInArrow(decode, "rep long, filters array<int>, list binary, packed binary")
     known = classes.select("rep", F.xxhash64("label", F.size("vector")).alias("kind"), "copies")
     passed = materialize(spark, decoded.join(known, "rep"))
-    members = passed.withColumn("filter", F.explode("filters"))
+    members = passed.withColumn("filter", F.explode("filters")).drop("filters")
     tasks = pair_tasks(members, ["kind", "filter"], "rep", BLOCK_ROWS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for (_, _, bucket), own in groupby(stream, key=lambda r: r[:3]):
-            _, _, _, halves, reps, copies, lists, units = zip(*own, strict=True)
+            _, _, _, halves, reps, copies, lists, packed = zip(*own, strict=True)
             if len(reps) == 1:
                 continue
             counts, reach = links_in(
-                np.frombuffer(b"".join(units), np.float64).reshape(len(reps), -1), np.array(halves), np.array(copies),
-                [np.array(x) for x in lists], bucket, least,
+                unit_rows(np.frombuffer(b"".join(packed), number).reshape(len(reps), -1)), np.array(halves), np.array(copies),
+                [np.frombuffer(x, np.int32) for x in lists], bucket, least,
             )
             reps, hit = np.array(reps), np.flatnonzero((counts > 0) | (reach != np.arange(len(reps))))
             if len(hit):
@@ -169,7 +177,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, vector: str = "embeddi
                     [pa.array(reps[hit]), pa.array(counts[hit]), pa.array(reps[reach[hit]])], names=["rep", "links", "reach"]
                 )
 
-    dealt = tasks.select("task", "kind", "filter", "half", "rep", "copies", "filters", "unit")
+    dealt = tasks.select("task", "kind", "filter", "half", "rep", "copies", "list", "packed")
     dealt = dealt.repartition("task").sortWithinPartitions("task", "kind", "filter")
     found = materialize(spark, dealt.mapInArrow(compare, "rep long, links long, reach long"))
 

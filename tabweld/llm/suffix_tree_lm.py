@@ -50,6 +50,19 @@ class Tree:
     orders: list[Order] = field(default_factory=list)
 
 
+@dataclass
+class Model:
+    tree: Tree
+    vocabulary: DataFrame  # code, n: how often each word occurred
+    total: int
+    distinct: int
+
+    @property
+    def below(self) -> float:
+        """What a smoothed count is divided by; one share is left for all unknown words."""
+        return self.total + 0.5 * (self.distinct + 1)
+
+
 def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of ``wanted`` in sorted ``values``, or -1."""
     if not len(values):
@@ -177,6 +190,22 @@ def grow(texts: DataFrame, tree: Tree, total: int) -> bool:
     return True
 
 
+def train(texts: DataFrame) -> Model:
+    """Count all tokens of ``text`` and grow a tree of contexts."""
+    spark = texts.sparkSession
+    ship_package(spark)
+    vocabulary = materialize(spark, _counted(texts, lambda ids, first: ids))
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = Model(Tree(np.empty(0, np.uint64), np.empty(0)), vocabulary, total, distinct)
+    top = vocabulary.where(F.col("n") >= FREQUENT * total).toArrow()
+    words, counts = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    by_word = np.argsort(words)
+    model.tree = Tree(words[by_word], (counts[by_word] + 0.5) / model.below)
+    while len(words) and len(model.tree.orders) < LONGEST and grow(texts, model.tree, total):
+        pass
+    return model
+
+
 def score(docs: DataFrame, training: Column) -> DataFrame:
     """Score every text with a model of the texts for which ``training`` holds.
 
@@ -190,19 +219,9 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     one.  Without training texts every token is equally unknown.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    train = rows.where("training")
-    vocabulary = materialize(spark, _counted(train, lambda ids, first: ids))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    below = total + 0.5 * (distinct + 1)
-    top = vocabulary.where(F.col("n") >= FREQUENT * total).toArrow()
-    words, counts = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    by_word = np.argsort(words)
-    tree = Tree(words[by_word], (counts[by_word] + 0.5) / below)
-    while len(words) and len(tree.orders) < LONGEST and grow(train, tree, total):
-        pass
-    shared = spark.sparkContext.broadcast(tree)
+    learned = train(rows.where("training"))
+    shared = spark.sparkContext.broadcast(learned.tree)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -234,10 +253,10 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     schema = f"row_id long, doc_id {id_type}, training boolean, n_tokens long, seen long, base double, whole double, rare array<long>"
     numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text", "training")
     scored = materialize(spark, numbered.mapInArrow(measure, schema))
-    looked_up = scored.select("row_id", F.explode("rare").alias("code")).join(vocabulary, "code", "left")
+    looked_up = scored.select("row_id", F.explode("rare").alias("code")).join(learned.vocabulary, "code", "left")
     rare = looked_up.groupBy("row_id").agg(
         F.count("n").alias("rare_seen"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))).alias("rare_base"),
+        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(learned.below))).alias("rare_base"),
     )
     none = F.lit(0.0)
     return scored.drop("rare").join(rare, "row_id", "left").select(
@@ -245,7 +264,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         "training",
         "n_tokens",
         (F.col("seen") + F.coalesce("rare_seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
+        F.lit(learned.total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
         (F.col("whole") + F.coalesce("rare_base", none)).alias("score"),
     )

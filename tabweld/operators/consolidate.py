@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweld.functions.names import norm_name, strip_suffix
-from tabweld.operators.mapping import LINEAGE, HeaderMapping
+from tabweld.operators.mapping import LINEAGE, HeaderMapping, dropped_extras
 
 CORE_FILL_OFFSET = 1_000_000
 
@@ -31,11 +31,6 @@ def block_order(file_name: Column, origin: Column) -> Column:
     return F.struct(file_name.endswith(".csv").alias("is_csv"), file_name.alias("name"), origin.alias("origin"))
 
 
-def file_of_origin(origin: Column) -> Column:
-    """File name of a block's origin (``file`` or ``file::member``)."""
-    return F.substring_index(origin, "::", 1)
-
-
 def _merge_key(name: Column) -> Column:
     n = norm_name(name)
     return F.when(n != "", F.concat(F.lit("n:"), n)).otherwise(F.concat(F.lit("x:"), name))
@@ -45,11 +40,14 @@ def signature_columns(m: HeaderMapping) -> DataFrame:
     """Per accepted signature, its block-level columns after the within-block merge.
 
     Columns: sig, col_name, col_idx (first position; core fills come after
-    all positions), positions (sorted), fill ('' for added core terms).
+    all positions), positions (sorted), fill ('' for added core terms).  A
+    dictionary can forbid extra columns, which are then left out, and the
+    adding of core terms.
     """
     accepted = m.gate.filter("accepted").select("sig", "core")
     merged = (
         m.positions.join(accepted.select("sig"), "sig", "left_semi")
+        .join(dropped_extras(m).withColumnRenamed("ColumnaExtra", "final"), ["sig", "final"], "left_anti")
         .withColumn("_mkey", _merge_key(F.col("final")))
         .groupBy("sig", "_mkey")
         .agg(
@@ -64,8 +62,10 @@ def signature_columns(m: HeaderMapping) -> DataFrame:
         .select("sig", "col_name", "col_idx", "positions", F.lit(None).cast("string").alias("fill"))
     )
     names = merged.groupBy("sig").agg(F.collect_set("col_name").alias("_names"))
+    filled = F.broadcast(m.rules.filter("create_missing_columns").select("dict_id"))
     fills = (
-        accepted.select("sig", F.posexplode("core").alias("_core_pos", "col_name"))
+        accepted.join(m.sigs.join(filled, "dict_id", "left_semi").select("sig"), "sig", "left_semi")
+        .select("sig", F.posexplode("core").alias("_core_pos", "col_name"))
         .join(names, "sig", "left")
         .filter(~F.coalesce(F.array_contains("_names", F.col("col_name")), F.lit(False)))
         .select(
@@ -216,6 +216,7 @@ def wide_records(records: DataFrame, plans: DataFrame) -> DataFrame:
     return records.join(plans, ["batch_id", "header_key"]).select(
         "batch_id",
         "file_id",
+        "file_name",
         "origin",
         "record_no",
         F.transform("plan", lambda c: _pick(F.col("fields"), c)).alias("values"),

@@ -41,7 +41,7 @@ def dictionary_rules(dictionaries: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per implemented dictionary: threshold, flags and its term lists in order.
 
     Columns: dict_id, nombre, tipo, min_required_match, allow_extra_columns,
-    core, recommended, order_terms, patterns (arrays of strings).
+    create_missing_columns, core, recommended, order_terms, patterns (arrays of strings).
     """
     def listed(kind: str) -> Column:
         return F.transform(
@@ -63,6 +63,7 @@ def dictionary_rules(dictionaries: DataFrame, terms: DataFrame) -> DataFrame:
             "dict_id", "nombre", "tipo",
             F.coalesce(F.col("min_required_match"), F.lit(0.6)).alias("min_required_match"),
             F.coalesce(F.col("allow_extra_columns"), F.lit(True)).alias("allow_extra_columns"),
+            F.coalesce(F.col("create_missing_columns"), F.lit(True)).alias("create_missing_columns"),
             *[F.coalesce(F.col(c), empty).alias(c) for c in ("core", "recommended", "order_terms", "patterns")],
         )
     )

@@ -343,6 +343,13 @@ def sig_extras(m: HeaderMapping) -> DataFrame:
     )
 
 
+def dropped_extras(m: HeaderMapping) -> DataFrame:
+    """``sig, ColumnaExtra``: the extras that a dictionary without extra columns leaves out."""
+    strict = F.broadcast(m.rules.filter(~F.col("allow_extra_columns")).select("dict_id"))
+    sigs = m.sigs.join(strict, "dict_id", "left_semi").select("sig")
+    return sig_extras(m).join(sigs, "sig", "left_semi").select("sig", "ColumnaExtra")
+
+
 def extras_report(m: HeaderMapping) -> DataFrame:
     accepted = m.gate.filter("accepted").select("sig")
     return (

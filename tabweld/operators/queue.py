@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweld.functions.dates import utc_date
+from tabweld.sources.tables import materialize
 
 RUN_LIMIT_S = 300.0
 WAIT_LIMIT_S = 900.0
@@ -113,6 +114,8 @@ def rank_within(df: DataFrame, key: str, order: list[Column], partitions: int |
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
+    # Range boundaries come from a sample, so both uses below must see the same run of it.
+    numbered = materialize(df.sparkSession, numbered)
     pieces = numbered.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweld.functions.dates import utc_month
-from tabweld.functions.names import norm_name, safe_part_udf, strip_suffix, trim_ws, usable
+from tabweld.functions.names import norm_name, safe_part, strip_suffix, trim_ws, usable
 from tabweld.operators import consolidate as C
 from tabweld.operators import mapping as M
 from tabweld.operators.dictionary import DEFAULT_DICT
@@ -88,7 +88,7 @@ def safe_name_part(dictionaries: DataFrame, files: DataFrame) -> DataFrame:
         .unionByName(files.select(F.col("file_name").alias("raw")))
         .distinct()
     )
-    return raw.withColumn("safe", safe_part_udf("raw"))
+    return raw.withColumn("safe", safe_part("raw"))
 
 
 def format_mix(run) -> DataFrame:
@@ -380,7 +380,7 @@ def dominant_centre(run) -> DataFrame:
 def output_file_name(run) -> DataFrame:
     names = run.rules.select("dict_id", F.col("nombre").alias("_dict_name"))
     centre = dominant_centre(run).join(run.batch_dict.select("batch_id", "dict_id"), "batch_id", "left")
-    safe_centre = safe_part_udf(F.coalesce("centre", F.lit("")))
+    safe_centre = safe_part(F.coalesce("centre", F.lit("")))
     dict_part = F.when(
         F.coalesce(F.col("dict_id"), F.lit(DEFAULT_DICT)) == DEFAULT_DICT, F.lit("AUTO")
     ).otherwise(F.col("_dict_name"))
@@ -390,7 +390,7 @@ def output_file_name(run) -> DataFrame:
             F.lit("Consolidado_"),
             F.when(safe_centre == "", F.lit(DEFAULT_CENTRE)).otherwise(safe_centre),
             F.lit("_"),
-            safe_part_udf(dict_part),
+            safe_part(dict_part),
             F.lit(".csv"),
         ).alias("nombre"),
     )
@@ -425,6 +425,7 @@ def run_metadata(run) -> DataFrame:
     renamed = batch_items(m, sig_renamed, "_ren")
     missing = batch_items(m, sig_missing, "_mis")
     extras = batch_items(m, sig_extras, "_ext")
+    dropped = batch_items(m, M.dropped_extras(m).select("sig", F.col("ColumnaExtra").alias("_item")), "_out")
     empty = F.array().cast("array<string>")
     return (
         sizes.join(cols, "batch_id")
@@ -432,13 +433,14 @@ def run_metadata(run) -> DataFrame:
         .join(renamed, "batch_id", "left")
         .join(missing, "batch_id", "left")
         .join(extras, "batch_id", "left")
+        .join(dropped, "batch_id", "left")
         .select(
             "batch_id", "filas", "columnas", "archivos", "nombre",
             F.coalesce("columnas_unidas", F.lit(0)).cast("int").alias("columnas_unidas"),
             F.size(F.coalesce("_ren", empty)).cast("int").alias("columnas_renombradas"),
             F.size(F.coalesce("_mis", empty)).cast("int").alias("columnas_faltantes"),
             F.size(F.coalesce("_ext", empty)).cast("int").alias("columnas_extras"),
-            F.lit(0).cast("int").alias("columnas_sacadas"),
+            F.size(F.coalesce("_out", empty)).cast("int").alias("columnas_sacadas"),
             _preview(F.coalesce("_ren", empty)).alias("preview_renombradas"),
             _preview(F.coalesce("_mis", empty)).alias("preview_faltantes"),
             _preview(F.coalesce("_ext", empty)).alias("preview_extras"),
@@ -462,7 +464,7 @@ def result_preview(run) -> DataFrame:
     """
     ranked = (
         C.wide_records(run.records.filter(F.col("record_no") <= PREVIEW_ROWS), run.plans)
-        .withColumn("_order", C.block_order(C.file_of_origin(F.col("origin")), F.col("origin")))
+        .withColumn("_order", C.block_order(F.col("file_name"), F.col("origin")))
         .withColumn("row_no", F.row_number().over(Window.partitionBy("batch_id").orderBy("_order", "record_no")))
         .filter(F.col("row_no") <= PREVIEW_ROWS)
     )

@@ -1,9 +1,10 @@
 """Ready-to-run jobs: each takes a session and the folder holding the tables.
 
-A job reads the tables it needs (``<base_dir>/<table>.parquet``), builds its
-plan and returns the result DataFrame without running it.  Jobs that write
-files take an output folder; without one they write below the session's
-checkpoint folder and return what they wrote.
+A job reads the tables it needs (``<base_dir>/<table>.parquet``) and returns
+the result as a DataFrame.  Small tables that the result needs several times
+(block catalogue, header mapping, column plans) are computed and saved while
+the plan is built.  Jobs that write files take an output folder; without one
+they write below the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from tabweld.operators import queue as Q
 from tabweld.operators import run_reports as R
 from tabweld.operators import runlog as G
 from tabweld.plans.run import ConsolidationRun, percapita_batch_dict
-from tabweld.sources.tables import read_table
+from tabweld.sources import sinks
+from tabweld.sources.tables import materialize, read_table, scratch_dir
 
 
 def _run(spark: SparkSession, base_dir: str, **kwargs) -> ConsolidationRun:
@@ -150,8 +152,12 @@ def near_miss_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.near_miss_headers(_run(spark, base_dir).mapping)
 
 
-def quarantine_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.quarantine_bad_files(_run(spark, base_dir))
+def quarantine_bad_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table, with the id of each file that holds the bytes, and list its blocks."""
+    target = out_dir or scratch_dir(spark, "quarantine")
+    sinks.write_quarantine(_run(spark, base_dir), target)
+    schema = "batch_id bigint, origin string, reason string"
+    return spark.read.schema(schema).parquet(f"{target}/quarantine").select("batch_id", "origin", "reason")
 
 
 def best_dictionary_by_header(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,22 +187,30 @@ def batch_output_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.batch_output_schema(_run(spark, base_dir).batch_cols)
 
 
-def consolidate_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).long()
+def consolidate_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consolidate every batch, write its tables, reports and metadata, and return all records in long form."""
+    run = _run(spark, base_dir)
+    sinks.write_run(run, out_dir or scratch_dir(spark, "run"))
+    return run.saved_long()
 
 
-def consolidate_percapita(spark: SparkSession, base_dir: str) -> DataFrame:
+def consolidate_percapita(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrolment-roster run: batches requested as ``percapita``, CSV files only, roster dictionary."""
     roster = percapita_batch_dict(read_table(spark, base_dir, "queue_jobs"))
-    return _run(spark, base_dir, batch_dict=roster, batches=roster, csv_only=True).long()
+    run = _run(spark, base_dir, batch_dict=roster, batches=roster, csv_only=True)
+    target = out_dir or scratch_dir(spark, "roster-run")
+    sinks.write_wide(run, target)
+    sinks.write_metadata(run, target)
+    return run.saved_long()
 
 
 def consolidate_without_extras(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.consolidate_without_extras(_run(spark, base_dir))
 
 
-def run_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.run_metadata(_run(spark, base_dir))
+def run_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the metadata record of every batch, as a table and as JSON lines, and return it."""
+    return sinks.write_metadata(_run(spark, base_dir), out_dir or scratch_dir(spark, "metadata"))
 
 
 def dominant_centre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,44 +299,75 @@ def latency_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- writers ----------------------------------------------------------------------------
 
 
-def _written_summary(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """Rows and columns written per batch, read back from the output files."""
-    if fmt == "parquet":
-        back = spark.read.option("mergeSchema", "true").parquet(path)
-    else:
-        back = spark.read.options(sep=";", header="true", multiLine="true", escape='"').csv(path)
-    return back.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("format", F.lit(fmt))
-
-
 def consolidate_wide_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every batch wide (Parquet and BOM-marked ``;`` CSV); returns rows written per batch and format."""
-    from tabweld.sources.sinks import write_wide
-    from tabweld.sources.tables import scratch_dir
-
+    """Write every batch wide as Parquet and ``;`` CSV; returns rows written per batch and format."""
     target = out_dir or scratch_dir(spark, "wide")
-    write_wide(_run(spark, base_dir), target)
-    return _written_summary(spark, f"{target}/wide_parquet", "parquet").unionByName(
-        _written_summary(spark, f"{target}/wide_csv", "csv")
+    run = _run(spark, base_dir)
+    sinks.write_wide(run, target)
+    return sinks.written_rows(run, f"{target}/wide_parquet", "parquet").unionByName(
+        sinks.written_rows(run, f"{target}/wide_csv", "csv")
     )
 
 
 def export_bom_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one ``;`` CSV with byte-order mark per batch; returns rows written per batch."""
-    from tabweld.sources.sinks import export_bom_csv as export
-    from tabweld.sources.tables import scratch_dir
-
+    """Write every batch as ``;`` CSV with a byte-order mark; returns rows written per batch."""
     target = out_dir or scratch_dir(spark, "export")
-    export(_run(spark, base_dir), target)
-    return _written_summary(spark, f"{target}/export_csv", "csv")
+    run = _run(spark, base_dir)
+    sinks.write_csv(run, f"{target}/export_csv")
+    return sinks.written_rows(run, f"{target}/export_csv", "csv")
+
+
+def _requests(spark: SparkSession, base_dir: str):
+    from tabweld.plans import requests
+
+    asked, files, dictionaries = read_table(spark, base_dir, "queue_jobs"), _files(spark, base_dir), _dicts(spark, base_dir)
+    options = materialize(spark, requests.request_options(asked, files, dictionaries))
+    run = requests.request_run(spark, options, files, dictionaries, read_table(spark, base_dir, "dictionary_terms"))
+    return requests, asked, options, run
 
 
 def consolidate_per_request(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tabweld.plans.requests import consolidate_per_request as per_request
-
-    return per_request(
-        spark,
-        read_table(spark, base_dir, "queue_jobs"),
-        _files(spark, base_dir),
-        _dicts(spark, base_dir),
-        read_table(spark, base_dir, "dictionary_terms"),
+    """The consolidated table of every distinct option set that requests ask for, in long form.
+
+    ``run_key`` names the option set and ``job_id`` the first request that asks
+    for it; equal requests share one table.
+    """
+    _, _, options, run = _requests(spark, base_dir)
+    first = options.groupBy("run_key", "batch_id").agg(F.min("job_id").alias("job_id"))
+    long = run.long().withColumnRenamed("batch_id", "run_key")
+    return long.join(first, "run_key").select("run_key", "job_id", "batch_id", "_archivo_origen", "record_no", "column_name", "value")
+
+
+def request_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every request with its own options, keep its table, and list what it delivers under which name."""
+    requests, asked, options, run = _requests(spark, base_dir)
+    requests.save_request_tables(run, options, out_dir or scratch_dir(spark, "requests"))
+    return requests.request_results(run, asked, options)
+
+
+# Columns that all reports share, with the names some of them use instead.
+COMMON_COLUMNS = ("HOSP_Code", "NombreEstablecimiento", "NombreLocal", "NumeroEpisodio", "Prevision", "PlanSalud")
+COMMON_ALIASES = {
+    "NroEpisodio": "NumeroEpisodio",
+    "NumerodeEpisodio": "NumeroEpisodio",
+    "PrevisionEpisodio": "Prevision",
+    "PlanSaludEpisodio": "PlanSalud",
+}
+
+
+def consolidate_custom_dictionary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consolidate all batches to the columns that every report has, without extras or added columns."""
+    name = "comun"
+    dictionary = spark.createDataFrame(
+        [(name, "rm", name, "", True, 0.6, False, False)],
+        "nombre string, tipo string, dict_id string, descripcion string, implemented boolean, "
+        "min_required_match double, allow_extra_columns boolean, create_missing_columns boolean",
     )
+    rows = [(name, kind, i, c, None) for kind in ("core", "order") for i, c in enumerate(COMMON_COLUMNS)]
+    rows += [(name, "alias", i, a, c) for i, (a, c) in enumerate(COMMON_ALIASES.items())]
+    terms = spark.createDataFrame(rows, "dict_id string, kind string, pos int, term string, target string")
+    files = _files(spark, base_dir)
+    chosen = files.select("batch_id").distinct().withColumn("dict_id", F.lit(name))
+    run = ConsolidationRun(spark, files, dictionary, terms, batch_dict=chosen)
+    sinks.write_metadata(run, out_dir or scratch_dir(spark, "custom-run"))
+    return run.long()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tabweld.operators import consolidate as C
 from tabweld.operators import mapping as M
 from tabweld.operators.admission import admit_files, admitted_files
+from tabweld.operators.mapping import LINEAGE
 from tabweld.operators.dictionary import (
     batch_dictionary,
     dictionary_rules,
@@ -32,7 +33,7 @@ from tabweld.operators.dictionary import (
 )
 from tabweld.session import ship_package
 from tabweld.sources import extracts
-from tabweld.sources.tables import materialize, read_table, remove_made
+from tabweld.sources.tables import materialize, read_table, remove_made, scratch_dir
 
 PERCAPITA_DICT = "percapita_fonasa"
 
@@ -165,6 +166,27 @@ class ConsolidationRun:
         """Consolidated records with their values in output order (one row per record)."""
         return C.wide_records(self.records, self.plans)
 
+    @cached_property
+    def saved_wide(self) -> DataFrame:
+        """The wide records without their column names, built once and saved by batch.
+
+        Writers that need each batch on its own read only that batch's folder.
+        """
+        path = scratch_dir(self.spark, "wide-records")
+        self.wide().drop("columns", "file_id").write.partitionBy("batch_id").parquet(path)
+        self._made.append(path)
+        schema = "file_name string, origin string, record_no bigint, values array<string>, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(path)
+
+    def saved_long(self) -> DataFrame:
+        """The long form read from the saved wide records, without parsing again."""
+        names = self.batch_cols.filter(F.col("column_name") != LINEAGE).groupBy("batch_id").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"]).alias("columns")
+        )
+        cells = F.arrays_zip(F.col("columns").alias("column_name"), F.col("values").alias("value"))
+        joined = self.saved_wide.join(names, "batch_id")
+        return joined.select("batch_id", F.col("origin").alias(LINEAGE), "record_no", F.inline(cells))
+
     def accepted_blocks(self) -> DataFrame:
         return self.mapping.accepted_blocks()
 

@@ -21,9 +21,9 @@ import gzip
 import hashlib
 import io
 import json
+import logging
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 csv.field_size_limit(sys.maxsize)
+log = logging.getLogger(__name__)
 
 UTF8_BOM = b"\xef\xbb\xbf"
 GZIP_MAGIC = b"\x1f\x8b"
@@ -65,6 +66,7 @@ RECORD_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
         T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
         T.StructField("origin", T.StringType()),
         T.StructField("header_key", T.StringType()),
         T.StructField("record_no", T.LongType()),
@@ -96,6 +98,7 @@ RECORD_ARROW = pa.schema(
     [
         ("batch_id", pa.int64()),
         ("file_id", pa.int64()),
+        ("file_name", pa.string()),
         ("origin", pa.string()),
         ("header_key", pa.string()),
         ("record_no", pa.int64()),
@@ -125,8 +128,7 @@ def open_container(file_name: str, content: bytes) -> list[tuple[str, str, bytes
                         (f"{file_name}::{info.filename}", "zip_member", archive.read(info), None)
                     )
         return blocks
-    except (OSError, EOFError, zipfile.BadZipFile, zlib.error, ValueError, RuntimeError,
-            NotImplementedError, KeyError) as exc:
+    except Exception as exc:  # each codec raises its own kinds of errors on damaged bytes
         return [(file_name, "corrupt", None, f"{type(exc).__name__}: {exc}")]
 
 
@@ -157,6 +159,8 @@ def sniff(data: bytes) -> tuple[str, str, str]:
 
 def iter_records(text: str, sep: str) -> Iterator[list[str]]:
     """Yield the non-blank records of ``text`` (double-quote quoting, quoted line breaks kept)."""
+    if len(sep) > 1:  # the reader takes one character only
+        text, sep = text.replace("\x1f", " ").replace(sep, "\x1f"), "\x1f"
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"',
                         doublequote=True, strict=False)
     for row in reader:
@@ -208,6 +212,7 @@ def _catalogue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 base = dict(batch_id=batch_id, file_id=file_id, file_name=file_name,
                             origin=origin, container=container, uploaded_us=uploaded_us)
                 if data is None:
+                    log.warning("batch %s: file %s (%s) cannot be opened: %s", batch_id, file_id, file_name, error)
                     add(**base, status="corrupt", error=error)
                     continue
                 encoding, sep, header, records = parse_block(data, sep_override)
@@ -239,6 +244,7 @@ def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for record_no, fields in enumerate(records, start=1):
                     rows["batch_id"].append(batch_id)
                     rows["file_id"].append(file_id)
+                    rows["file_name"].append(file_name)
                     rows["origin"].append(origin)
                     rows["header_key"].append(key)
                     rows["record_no"].append(record_no)
@@ -270,19 +276,6 @@ def _parse_input(files: DataFrame, with_upload_time: bool = False) -> DataFrame:
     return files.select(*cols)
 
 
-def spread(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster when the scan yields fewer partitions than cores.
-
-    A large table arrives in many row-group splits and is left as it is (no
-    shuffle of file bytes); a small one, whose few splits would leave most
-    cores idle while files are parsed, is hash-partitioned by ``file_id``.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_id")
-
-
 def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     """One row per block of the given files: container, bytes, encoding, separator, header, record count.
 
@@ -292,7 +285,7 @@ def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     so later joins against it are cheap.
     """
     _limit_arrow_batches(spark)
-    blocks = spread(spark, _parse_input(files, with_upload_time=True)).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
+    blocks = _parse_input(files, with_upload_time=True).mapInArrow(_catalogue_batches, BLOCK_SCHEMA)
     return blocks.withColumn("uploaded_at", F.timestamp_micros("uploaded_us")).drop("uploaded_us")
 
 
@@ -305,7 +298,7 @@ def records(spark: SparkSession, files: DataFrame) -> DataFrame:
     any per-block lookup.
     """
     _limit_arrow_batches(spark)
-    return spread(spark, _parse_input(files)).mapInArrow(_record_batches, RECORD_SCHEMA)
+    return _parse_input(files).mapInArrow(_record_batches, RECORD_SCHEMA)
 
 
 def usable_blocks(blocks: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +34,14 @@ def extract_files(spark: SparkSession, base_dir: str, with_content: bool = True)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below it.  A single-machine
-    session (``local`` master) without the setting gets a fresh folder of
-    its own; on a cluster the setting is required, because a machine-local
-    folder would not survive the loss of an executor.
+    Jobs that cut lineage or keep state write below it.  Where the setting is
+    missing, a folder on the session's default file system takes its place.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        root = tempfile.mkdtemp(prefix="tabweld-checkpoint-")
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/checkpoints/{sc.applicationId}")
+        root = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -34,6 +34,9 @@ from tabweld.operators.queue import wait_ms
 from tabweld.operators.runlog import tagged_messages
 from tabweld.session import ship_package
 from tabweld.sources import extracts
+from tabweld.sources.sinks import replace_batches
+
+DIVISIONS = 64  # parts of the landing history, by a hash of the batch
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -154,12 +157,15 @@ def consolidate_landing(
     """Start continuous consolidation of extract files landing in ``source``.
 
     Each micro-batch (1) records its file rows under ``seen/`` and their
-    parsed blocks under ``catalogue/``, keyed by epoch so a replay rewrites
+    parsed blocks under ``catalogue/``, keyed by epoch so that a replay rewrites
     the same folders, (2) takes every batch it touches, (3) recomputes those
     batches from all their files and blocks seen so far (files are parsed
     once for the catalogue; records of a touched batch are read again) and
-    (4) replaces their partitions in ``long/`` and ``metadata/``.
-    A batch that no longer has accepted rows gets an empty partition.
+    (4) replaces all that ``long/`` and ``metadata/`` hold of them.
+
+    Both histories are divided by a hash of the batch, so a micro-batch reads
+    only the divisions that it touches.  A file delivered twice counts once;
+    that is decided on ids, without moving file contents.
     """
     from tabweld.plans.run import ConsolidationRun
 
@@ -171,37 +177,32 @@ def consolidate_landing(
 
     def process(increment: DataFrame, epoch: int) -> None:
         session = increment.sparkSession
-        increment.write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch:012d}")
+        division = F.pmod(F.xxhash64("batch_id"), F.lit(DIVISIONS)).cast("int")
+
+        def record(df: DataFrame, table: str) -> None:
+            divided = df.withColumn("division", division)
+            divided.write.mode("overwrite").partitionBy("division").parquet(f"{out_dir}/{table}/epoch={epoch:012d}")
+
+        record(increment.withColumn("row_id", F.monotonically_increasing_id()), "seen")
         # A file's blocks never change once it has landed: parse each new file once for the
         # catalogue (extension is the only admission rule that needs no other file).
         name = F.col("file_name")
-        landed = session.read.parquet(f"{out_dir}/seen/epoch={epoch:012d}")
-        extracts.catalogue(session, landed.filter(name.endswith(".csv") | name.endswith(".zip"))).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/catalogue/epoch={epoch:012d}")
-        touched = increment.select("batch_id").distinct()
-        seen = session.read.parquet(f"{out_dir}/seen").drop("epoch").dropDuplicates(["file_id"])
-        files = seen.join(touched, "batch_id", "left_semi")
-        blocks = (
-            session.read.parquet(f"{out_dir}/catalogue").drop("epoch")
-            .join(touched, "batch_id", "left_semi")
-            .dropDuplicates(["file_id", "origin"])
-        )
+        landed = session.read.schema(files_schema).parquet(f"{out_dir}/seen/epoch={epoch:012d}")
+        record(extracts.catalogue(session, landed.filter(name.endswith(".csv") | name.endswith(".zip"))), "catalogue")
+        touched = landed.select("batch_id").distinct()
+        divisions = [r[0] for r in touched.select(division).distinct().collect()]
+
+        def history(table: str) -> DataFrame:
+            rows = session.read.parquet(f"{out_dir}/{table}").where(F.col("division").isin(divisions))
+            return rows.join(touched, "batch_id", "left_semi")
+
+        seen = history("seen")
+        first = seen.groupBy("file_id").agg(F.min(F.struct("epoch", "row_id")).alias("f")).select("file_id", "f.*")
+        files = seen.join(first, ["file_id", "epoch", "row_id"], "left_semi").select(*files_schema.fieldNames())
+        blocks = history("catalogue").drop("epoch", "division").dropDuplicates(["file_id", "origin"])
         run = ConsolidationRun(session, files, dictionaries, terms, catalogue=blocks)
-        long = run.long()
-        (
-            long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{out_dir}/long")
-        )
-        (
-            R.run_metadata(run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{out_dir}/metadata")
-        )
-        emptied = touched.join(run.batch_cols.select("batch_id").distinct(), "batch_id", "left_anti")
-        # Touched batches left without accepted rows: their ids only, bounded by the increment.
-        for row in emptied.collect():
-            empty = session.createDataFrame([], long.drop("batch_id").schema)
-            empty.write.mode("overwrite").parquet(f"{out_dir}/long/batch_id={row['batch_id']}")
+        replace_batches(run.long(), f"{out_dir}/long", touched)
+        replace_batches(R.run_metadata(run), f"{out_dir}/metadata", touched)
         run.release()
 
     writer = (

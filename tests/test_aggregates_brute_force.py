@@ -194,57 +194,25 @@ def test_dictionary_analytics(spark, case):
     assert got == {b: (sorted(t), len(t) > 1) for b, t in tokens.items()}
 
 
-def _search_norm(text):
-    t = unicodedata.normalize("NFKD", text.lower())
-    t = "".join(c for c in t if not unicodedata.combining(c))
-    return re.sub(r"[^a-z0-9]+", " ", t).strip()
-
-
-def _score(n, q):
-    if not q:
-        return 1
-    if not n:
-        return 0
-    if n == q:
-        return 1200
-    if n.startswith(q):
-        return 1000 - (len(n) - len(q))
-    if q in n:
-        return 880 - n.index(q)
-    words = [w for w in q.split(" ") if w]
-    found = [n.index(w) for w in words if w in n]
-    s = sum(140 - min(p, 120) for p in found)
-    if found and len(found) == len(words):
-        return 600 + s
-    if found:
-        return 320 + s
-    cq, cn = q.replace(" ", ""), n.replace(" ", "")
-    i = 0
-    for ch in cn:
-        if i < len(cq) and cq[i] == ch:
-            i += 1
-    if len(cq) >= 3 and i == len(cq):
-        return 220 - max(0, len(cn) - len(cq))
-    return 0
-
-
-def test_dictionary_search(spark, data_dir):
-    base = f"{data_dir}/sf0.01"
-    searches = read(base, "dictionary_searches")
-    dictionaries = read(base, "dictionaries")
-    want = []
-    for s in searches:
-        if s["query"] is None:
-            continue
-        q = _search_norm(s["query"])
-        scored = [(d["implemented"], _score(_search_norm(d["nombre"]), q), d["nombre"]) for d in dictionaries
-                  if d["tipo"] == s["tipo"]]
-        scored = [x for x in scored if x[1] > 0]
-        scored.sort(key=lambda x: (not x[0], -x[1], x[2]))
-        for rank, (impl, score, nombre) in enumerate(scored[:10], start=1):
-            want.append((s["search_id"], rank, nombre, score, impl))
-    got = D.dictionary_search(read_table(spark, base, "dictionary_searches"), read_table(spark, base, "dictionaries"))
-    assert counter(tuple(r) for r in got.collect()) == counter(want)
+def test_dictionary_search(spark):
+    """Scores and ranks worked out by hand on a small catalogue."""
+    names = [("RM-Atenciones-A01", True), ("RM-ProduccionCitas", True), ("RM-Citas", False)]
+    dictionaries = spark.createDataFrame([(n, "rm", n.lower() if i else None, i) for n, i in names], "nombre string, tipo string, dict_id string, implemented boolean")
+    asked = [(1, "RM produccionCITAS", "rm"), (2, "citas", "rm"), (3, "rm", "rm"), (4, "", "rm"), (5, None, "rm"), (6, "citas", "percapita")]
+    searches = spark.createDataFrame(asked, "search_id long, query string, tipo string")
+    got = sorted(tuple(r) for r in D.dictionary_search(searches, dictionaries).collect())
+    first, second, third = (n for n, _ in names)
+    assert got == [
+        (1, 1, second, 1200, True),  # the whole name
+        (2, 1, second, 867, True),  # found at place 13 of the name; available ones come first
+        (2, 2, third, 877, False),
+        (3, 1, first, 985, True),  # the name goes on for 15 characters
+        (3, 2, second, 984, True),
+        (3, 3, third, 994, False),
+        (4, 1, first, 1, True),
+        (4, 2, second, 1, True),
+        (4, 3, third, 1, False),
+    ]
 
 
 def test_log_info_and_metadata(spark, case):

@@ -82,7 +82,9 @@ def test_zip_folder_and_outputs(spark, data_dir):
     assert got == {("i.zip", "Gz"), ("j.zip::x.csv", "X"), ("j.zip::y.CSV", "Y")}
     quarantine = {(r.origin, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantine == {("k.zip", "corrupt")}
-    csv_files = [os.path.join(dp, f) for dp, _d, fs in os.walk(f"{out}/wide_csv") for f in fs if f.endswith(".csv")]
-    assert csv_files and all(open(p, "rb").read(3) == b"\xef\xbb\xbf" for p in csv_files)
+    parts = sorted(f for f in os.listdir(f"{out}/wide_csv/batch_id=0") if f.startswith("part-"))
+    whole = b"".join(open(f"{out}/wide_csv/batch_id=0/{f}", "rb").read() for f in parts)
+    assert whole.decode("utf-8-sig").splitlines() == ["_archivo_origen;Id;Nombre", "i.zip;9;Gz", "j.zip::x.csv;10;X", "j.zip::y.CSV;11;Y"]
+    assert whole.startswith(b"\xef\xbb\xbf")
     lines = spark.read.text(f"{out}/metadata_json").filter(F.col("value").startswith("METADATA::")).count()
     assert lines == 1

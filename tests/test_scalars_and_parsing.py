@@ -8,7 +8,7 @@ import zipfile
 
 import pytest
 
-from tabweld.functions.names import norm_text, safe_part_text, search_norm_text, strip_suffix_text
+from tabweld.functions.names import norm_text, safe_part, search_norm_text, strip_suffix_text
 from tabweld.functions.similarity import ratio
 from tabweld.sources.extracts import open_container, parse_block, shape_record, sniff
 
@@ -31,19 +31,18 @@ def test_normalise(raw, base, norm):
     assert norm_text(raw.upper()) == norm_text(raw)
 
 
-@pytest.mark.parametrize(
-    "raw, safe",
-    [
-        ("CESFAM Dr. Ana Soto", "CESFAM_Dr._Ana_Soto"),
-        ("  Percápita  FONASA ", "Percapita_FONASA"),
-        ("__a--", "a"),
-        ("a/b c", "ab_c"),
-        ("", ""),
-        ("x" * 80, "x" * 60),
-    ],
-)
-def test_safe_part(raw, safe):
-    assert safe_part_text(raw) == safe
+def test_safe_part(spark):
+    cases = {
+        "CESFAM Dr. Ana Soto": "CESFAM_Dr._Ana_Soto",
+        "  Percápita  FONASA ": "Percapita_FONASA",
+        "__a--": "a",
+        "a/b c": "ab_c",
+        "a & _b": "a_b",
+        "": "",
+        "x" * 80: "x" * 60,
+    }
+    rows = spark.createDataFrame([(c,) for c in cases], "raw string")
+    assert {r.raw: r.safe for r in rows.select("raw", safe_part("raw").alias("safe")).collect()} == cases
 
 
 def test_search_norm():

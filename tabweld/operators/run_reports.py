@@ -353,7 +353,7 @@ def centre_from_file_names(run) -> DataFrame:
 def dominant_centre(run) -> DataFrame:
     """Most frequent usable facility value per batch, by column priority, else from file names."""
     priority = F.create_map(*[x for i, c in enumerate(CENTRE_COLUMNS) for x in (F.lit(c), F.lit(i))])
-    cells = C.long_records(run.records, C.only_columns(run.plans, list(CENTRE_COLUMNS)))
+    cells = run.cells(list(CENTRE_COLUMNS))
     counted = (
         cells.filter(usable("value"))
         .groupBy("batch_id", "column_name", "value")
@@ -458,12 +458,11 @@ def result_preview(run) -> DataFrame:
     """First seven consolidated records of each batch in output order, values trimmed.
 
     A batch's first seven records are among the first seven of each of its
-    blocks, so records past the seventh of their block are dropped right
-    after parsing; the ``row_number() <= 7`` filter then lets Spark apply
+    blocks, so reading a block ends after its seventh; the ``row_number() <= 7`` filter then lets Spark apply
     the limit per batch inside each map task before the shuffle.
     """
     ranked = (
-        C.wide_records(run.records.filter(F.col("record_no") <= PREVIEW_ROWS), run.plans)
+        run.first_records(PREVIEW_ROWS)
         .withColumn("_order", C.block_order(F.col("file_name"), F.col("origin")))
         .withColumn("row_no", F.row_number().over(Window.partitionBy("batch_id").orderBy("_order", "record_no")))
         .filter(F.col("row_no") <= PREVIEW_ROWS)
@@ -487,7 +486,7 @@ def duplicate_records_in_batch(run) -> DataFrame:
     """Records repeating another record of the same batch in every output column (null equals null)."""
     tuples = (
         run.wide()
-        .groupBy("batch_id", "values")
+        .groupBy("batch_id", F.sha2(F.to_json("values"), 256).alias("digest"))
         .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("origin").alias("_origins"))
     )
     return tuples.groupBy("batch_id").agg(
@@ -509,9 +508,31 @@ def column_fill_rates(run) -> DataFrame:
 
 
 def records_per_centre(run) -> DataFrame:
-    cells = C.long_records(run.records, C.only_columns(run.plans, ["HOSP_Code"]))
+    cells = run.cells(["HOSP_Code"])
     return (
         cells.filter(usable("value"))
         .groupBy(F.col("value").alias("hosp_code"))
         .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("batch_id").alias("n_batches"))
     )
+
+
+def draft_dictionary(blocks: DataFrame) -> DataFrame:
+    """Column proposals per report from the headers of its blocks (``report, file_id, origin, header``).
+
+    Columns that most blocks carry come first.  ``term`` is the most frequent
+    spelling of a column, ``share`` the part of the report's blocks that have it.
+    """
+    # Blocks with equal headers count together, so each header is taken apart once.
+    headers = blocks.groupBy("report", "header").agg(F.count("*").alias("n"))
+    names = headers.withColumn("_header", F.xxhash64("header")).select("report", "_header", "n", F.explode("header").alias("raw")).filter(F.col("raw") != LINEAGE)
+    known = names.withColumn("term", strip_suffix("raw")).withColumn("norm", norm_name("raw")).filter(F.col("norm") != "")
+    spelled = known.groupBy("report", "norm", "term", "_header").agg(F.first("n").alias("n"))
+    best = spelled.groupBy("report", "norm", "term").agg(F.sum("n").alias("n")).groupBy("report", "norm").agg(
+        F.min_by("term", F.struct(-F.col("n"), F.col("term"))).alias("term")
+    )
+    counts = known.groupBy("report", "norm", "_header").agg(F.first("n").alias("n")).groupBy("report", "norm").agg(F.sum("n").alias("n_blocks"))
+    totals = headers.groupBy("report").agg(F.sum("n").alias("total"))
+    place = Window.partitionBy("report").orderBy(F.desc("n_blocks"), "norm")
+    return counts.join(best, ["report", "norm"]).join(totals, "report").select(
+        "report", (F.row_number().over(place) - 1).cast("int").alias("pos"), "term", "norm", "n_blocks", (F.col("n_blocks") / F.col("total")).alias("share")
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabweld.operators import activity as V
 from tabweld.operators import admission as A
 from tabweld.operators import consolidate as C
 from tabweld.operators import dictionary as D
@@ -20,6 +21,7 @@ from tabweld.operators import mapping as M
 from tabweld.operators import queue as Q
 from tabweld.operators import run_reports as R
 from tabweld.operators import runlog as G
+from tabweld.plans.by_report import ReportRun
 from tabweld.plans.run import ConsolidationRun, percapita_batch_dict
 from tabweld.sources import sinks
 from tabweld.sources.tables import materialize, read_table, scratch_dir
@@ -371,3 +373,64 @@ def consolidate_custom_dictionary(spark: SparkSession, base_dir: str, out_dir: s
     run = ConsolidationRun(spark, files, dictionary, terms, batch_dict=chosen)
     sinks.write_metadata(run, out_dir or scratch_dir(spark, "custom-run"))
     return run.long()
+
+
+# -- reports of mixed batches, and what care activity follows from them ---------------
+
+
+def _report_run(spark: SparkSession, base_dir: str) -> ReportRun:
+    return ReportRun(_run(spark, base_dir))
+
+
+def consolidate_by_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consolidate each file under the dictionary of its own report and write a table per batch and dictionary.
+
+    ``groups`` below the output folder tells the batch and dictionary of each
+    written table's key.
+    """
+    run, target = _report_run(spark, base_dir), out_dir or scratch_dir(spark, "by-report")
+    sinks.write_run(run, target)
+    run.groups.write.mode("overwrite").parquet(f"{target}/groups")
+    return run.named_long()
+
+
+def _order_terms(run: ConsolidationRun) -> DataFrame:
+    return run.rules.select("dict_id", F.array_remove("order_terms", "_archivo_origen").alias("terms"))
+
+
+def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct record of every dictionary once, with how often and when it was sent."""
+    return V.master_table(_report_run(spark, base_dir).dictionary_fields())
+
+
+def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Care given per centre and month, each record counted once."""
+    run = _report_run(spark, base_dir)
+    return V.monthly_activity(V.master_table(run.dictionary_fields()), _order_terms(run))
+
+
+def typed_attendances(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attendance records with typed values; those with problems are also stored with their original text."""
+    run, dictionary = _report_run(spark, base_dir), "rm_atenciones_a01"
+    terms = _order_terms(run).filter(F.col("dict_id") == dictionary).first()
+    records = run.dictionary_fields().filter(F.col("dict_id") == dictionary)
+    typed = materialize(spark, V.typed_attendances(records, terms["terms"] if terms else []))
+    target = out_dir or scratch_dir(spark, "attendances")
+    typed.filter(F.size("problems") > 0).write.mode("overwrite").parquet(f"{target}/problems")
+    return typed.select("batch_id", "_archivo_origen", "record_no", "hosp_code", "id_atencion", "rut", "born", "attended", "age", "problems")
+
+
+def request_outcome_vs_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the rows that each request's newest log reports with the rows its consolidation gives."""
+    requests, asked, options, run = _requests(spark, base_dir)
+    given = requests.request_results(run, asked, options).select("job_id", F.col("filas").alias("consolidated_rows"))
+    return G.request_outcomes(asked, read_table(spark, base_dir, "run_logs"), given)
+
+
+def draft_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Propose the columns of a dictionary for every report that uploads name but none covers."""
+    run = _run(spark, base_dir)
+    names = D.implemented(run.dictionaries).select(F.lower("nombre").alias("report"))
+    files = D.with_lenient_token(run.usable.select("file_id", "file_name").distinct(), run.dictionaries)
+    reports = files.select("file_id", F.lower("token").alias("report")).filter(F.col("report").isNotNull())
+    return R.draft_dictionary(run.usable.join(reports.join(F.broadcast(names), "report", "left_anti"), "file_id"))

@@ -158,6 +158,16 @@ class ConsolidationRun:
     def records(self) -> DataFrame:
         return extracts.records(self.spark, self.admitted)
 
+    def cells(self, columns: list[str]) -> DataFrame:
+        """Long form of a few output columns, from the saved records if the run has built them."""
+        if "saved_wide" in self.__dict__:
+            return self.saved_long().filter(F.col("column_name").isin(columns))
+        return C.long_records(self.records, C.only_columns(self.plans, columns))
+
+    def first_records(self, n: int) -> DataFrame:
+        """The first ``n`` records of every block, wide; no block is read further."""
+        return C.wide_records(extracts.records(self.spark, self.admitted, first=n), self.plans)
+
     def long(self) -> DataFrame:
         """Consolidated table in long form (batch_id, _archivo_origen, record_no, column_name, value)."""
         return C.long_records(self.records, self.plans)

@@ -25,6 +25,8 @@ import logging
 import sys
 import zipfile
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -227,7 +229,7 @@ def _catalogue_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pydict(rows, schema=BLOCK_ARROW)
 
 
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _record_batches(batches: Iterator[pa.RecordBatch], first: int | None = None) -> Iterator[pa.RecordBatch]:
     rows: dict[str, list] = {name: [] for name in RECORD_ARROW.names}
     for batch in batches:
         cols = batch.to_pydict()
@@ -241,7 +243,7 @@ def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 _enc, _sep, header, records = parse_block(data, sep_override)
                 width = len(header)
                 key = header_key(header)
-                for record_no, fields in enumerate(records, start=1):
+                for record_no, fields in enumerate(islice(records, first), start=1):
                     rows["batch_id"].append(batch_id)
                     rows["file_id"].append(file_id)
                     rows["file_name"].append(file_name)
@@ -289,16 +291,17 @@ def catalogue(spark: SparkSession, files: DataFrame) -> DataFrame:
     return blocks.withColumn("uploaded_at", F.timestamp_micros("uploaded_us")).drop("uploaded_us")
 
 
-def records(spark: SparkSession, files: DataFrame) -> DataFrame:
+def records(spark: SparkSession, files: DataFrame, first: int | None = None) -> DataFrame:
     """One row per data record of every readable block: ``fields`` cut or padded to the header width.
 
     Empty fields are null; ``record_no`` counts data records from 1 in
     block order, blank lines skipped.  ``header_key`` names the block's
     header, so records find their column plan by (batch, header) without
-    any per-block lookup.
+    any per-block lookup.  With ``first``, reading a block ends after so many
+    records.
     """
     _limit_arrow_batches(spark)
-    return _parse_input(files).mapInArrow(_record_batches, RECORD_SCHEMA)
+    return _parse_input(files).mapInArrow(partial(_record_batches, first=first), RECORD_SCHEMA)
 
 
 def usable_blocks(blocks: DataFrame) -> DataFrame:

@@ -204,6 +204,8 @@ def test_dictionary_search(spark):
     first, second, third = (n for n, _ in names)
     assert got == [
         (1, 1, second, 1200, True),  # the whole name
+        (1, 2, first, 460, True),  # shares the word at place 0
+        (1, 3, third, 460, False),
         (2, 1, second, 867, True),  # found at place 13 of the name; available ones come first
         (2, 2, third, 877, False),
         (3, 1, first, 985, True),  # the name goes on for 15 characters

@@ -29,7 +29,7 @@ from tabweld.llm.arrow import with_batch_columns
 from tabweld.llm.shingles import mix, power_tables
 from tabweld.sources.tables import materialize
 
-MOST_PIECES = 512  # pieces of one anchor that are sorted in one task; see _by_string
+MOST_PIECES = 512  # pieces of one anchor that are sorted together; see _across_blocks
 SORT_BYTES = 1 << 18
 _BYTE = np.random.default_rng(31337).integers(1, 1 << 63, 256, np.uint64)
 
@@ -43,13 +43,14 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:n]) * down[:n])
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the strings that mark windows, and the first and last window start of each.
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Hashes of the strings that mark windows, the first and last window start of each, and its places.
 
-    Every window of a text belongs to exactly one anchor.
+    Every window of a text belongs to exactly one anchor.  Where a text repeats
+    itself at once, neighbouring anchors are equal and count as one with several places.
     """
     if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+        return np.empty(0, np.int64), *(np.empty(0, np.int32) for _ in range(3))
     size = anchor_size(length)
     hashes = string_hashes(data, size)
     window, place_bits = length - size + 1, np.uint64(max(1, int(len(hashes)).bit_length()))
@@ -60,9 +61,13 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-    at = (least[first] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
-    return hashes[at].astype(np.int64), first.astype(np.int32), np.append(first[1:] - 1, len(least) - 1).astype(np.int32)
+    moved = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+    at = (least[moved] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+    marks = hashes[at]
+    new = np.append(0, np.flatnonzero(marks[1:] != marks[:-1]) + 1)
+    first = moved[new]
+    last, places = np.append(first[1:], len(least)) - 1, np.diff(np.append(new, len(marks)))
+    return marks[new].astype(np.int64), *(x.astype(np.int32) for x in (first, last, places))
 
 
 def anchor_size(length: int) -> int:
@@ -141,11 +146,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def mark(column: pa.Array) -> list[pa.Array]:
         found = [anchors(np.frombuffer(t.as_buffer(), np.uint8), length) for t in column.cast(pa.binary())]
-        kinds = pa.int64(), pa.int32(), pa.int32()
+        kinds = pa.int64(), pa.int32(), pa.int32(), pa.int32()
         return [pa.array([f[i] for f in found], pa.list_(kind)) for i, kind in enumerate(kinds)]
 
     added = [T.StructField("anchors", T.ArrayType(T.LongType()))]
-    added += [T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("firsts", "lasts")]
+    added += [T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("firsts", "lasts", "places")]
     long_texts = texts.where(F.octet_length("text") >= length).withColumn("n_bytes", F.octet_length("text"))
     marked = with_batch_columns(long_texts, ["text"], added, mark).drop("text")
     distinct = marked.groupBy("text_key").agg(
@@ -155,119 +160,124 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         F.first("anchors").alias("anchors"),
         F.first("firsts").alias("firsts"),
         F.first("lasts").alias("lasts"),
+        F.first("places").alias("places"),
     )
     distinct = materialize(spark, distinct)
 
-    each = distinct.select("text_key", "doc_id", F.explode(F.arrays_zip("anchors", "firsts", "lasts")).alias("a"))
-    each = each.select("text_key", "doc_id", F.col("a.anchors").alias("anchor"), F.col("a.firsts").alias("start"), F.col("a.lasts").alias("last"))
-    shared = each.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1")
+    each = distinct.select("text_key", "doc_id", F.explode(F.arrays_zip("anchors", "firsts", "lasts", "places")).alias("a"))
+    names = {"anchors": "anchor", "firsts": "start", "lasts": "last", "places": "places"}
+    each = each.select("text_key", "doc_id", *[F.col(f"a.{a}").alias(b) for a, b in names.items()])
+    shared = each.groupBy("anchor").agg(F.count("*").alias("members"), F.sum("places").alias("n")).where("n > 1").drop("n")
     cuts = each.join(shared, "anchor").groupBy("text_key", "doc_id").agg(F.collect_list(F.struct("anchor", "start", "last", "members")).alias("cuts"))
-    pieces = _pieces(texts.join(cuts, ["doc_id", "text_key"]), length)
-    pieces = materialize(spark, pieces)
-
-    sorted_once = _by_suffix(pieces.where("strings is null"), length)
-    dealt = _by_string(pieces.where("strings is not null"), length)
+    found = materialize(spark, _in_blocks(_pieces(texts.join(cuts, ["doc_id", "text_key"]), length), length))
+    spans = found.where("text_key is not null").select("text_key", "start", "end")
+    met = _across_blocks(found.where("text_key is null").select("anchor", "part", "strings"), length)
     copied = distinct.where("copies > 1").select("text_key", F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end"))
-    every = sorted_once.union(dealt).union(copied)
+    every = spans.union(met).union(copied)
     return every.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _pieces(texts: DataFrame, length: int) -> DataFrame:
-    """Cut out the windows of each shared anchor.
-
-    Few pieces of an anchor travel whole.  Where more than ``MOST_PIECES`` texts
-    share it, the hashes of its windows travel instead, dealt by their own
-    values to as many tasks as needed.
-    """
-    schema = "anchor long, part int, text_key binary, offset int, piece binary, strings binary"
+    """Cut out the windows of each shared anchor; anchors with very many pieces get several blocks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, cuts in zip(*(batch.column(i) for i in range(3)), strict=True):
                 data, key, rows = text.as_py().encode(), key.as_py(), []
                 for c in cuts.as_py():
-                    start = c["start"]
-                    piece = data[start : c["last"] + length]
-                    if c["members"] <= MOST_PIECES:
-                        rows.append((c["anchor"], 0, key, start, piece, None))
-                        continue
-                    strings = string_hashes(np.frombuffer(piece, np.uint8), length)
-                    parts = min(64, -(-c["members"] // MOST_PIECES))
-                    own = strings % np.uint64(parts)
-                    for part in range(parts):
-                        at = np.flatnonzero(own == part)
-                        if len(at):
-                            packed = np.stack([strings[at], (at + start).astype(np.uint64)]).tobytes()
-                            rows.append((c["anchor"], part, key, start, None, packed))
-                if rows:
-                    kinds = pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.binary()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, k) for v, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                        names=["anchor", "part", "text_key", "offset", "piece", "strings"],
-                    )
-
+                    blocks = -(-c["members"] // MOST_PIECES)
+                    block = int.from_bytes(key[:4], "little") % blocks
+                    rows.append((c["anchor"], block, blocks, key, c["start"], data[c["start"] : c["last"] + length]))
+                kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, k) for v, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                    names=["anchor", "block", "blocks", "text_key", "offset", "piece"],
+                )
+
+    schema = "anchor long, block int, blocks int, text_key binary, offset int, piece binary"
     return texts.select("text_key", "text", "cuts").mapInArrow(cut, schema)
 
 
-_SPANS = "text_key binary, start int, end int"
+_FOUND = pa.schema([("text_key", pa.binary()), ("start", pa.int32()), ("end", pa.int32()), ("anchor", pa.int64()), ("part", pa.int32()), ("strings", pa.binary())])
+_STRING = np.dtype([("hash", "<u8"), ("start", "<i4"), ("alone", "?"), ("text_key", "V16")])
 
 
-def _spans(rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
-    keys, starts, ends = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["text_key", "start", "end"])
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows, strict=True), _FOUND, strict=True)], schema=_FOUND)
 
 
-def _by_suffix(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated strings among the pieces of each anchor, by suffix sorting."""
+def _in_blocks(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated strings among the pieces of each block of an anchor, by suffix sorting.
+
+    Gives ranges of bytes.  Where an anchor has several blocks, it also gives the
+    hashes of a block's different strings, packed and dealt by their values, so
+    that strings which meet only across blocks are found next.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        waiting: dict[bytes, list[tuple[bytes, int]]] = {}
+        waiting: dict[bytes, tuple[bytes, int]] = {}
         size = 0
-        for _, own in groupby(stream, key=lambda r: r[0]):
+        for (anchor, _, blocks), own in groupby(stream, key=lambda r: r[:3]):
             alike: dict[bytes, list[tuple[bytes, int]]] = {}
-            for _, key, offset, piece in own:
+            for *_, key, offset, piece in own:
                 alike.setdefault(piece, []).append((key, offset))
-            rows = [(k, o, o + len(p)) for p, places in alike.items() if len(places) > 1 for k, o in places]
+            rows = [(k, o, o + len(p), None, None, None) for p, places in alike.items() if len(places) > 1 for k, o in places]
             if rows:
-                yield _spans(rows)
-            if len(alike) > 1:
+                yield _batch(rows)
+            if blocks > 1:
+                yield from hot(anchor, blocks, alike)
+            else:  # equal strings have equal anchors, so several anchors can be sorted at once
                 for piece, places in alike.items():
-                    waiting.setdefault(piece, []).extend(places if len(places) == 1 else [])
+                    waiting[piece] = places[0]
                     size += len(piece)
-            if size >= SORT_BYTES:
-                yield from found(waiting)
-                waiting, size = {}, 0
-        yield from found(waiting)
-
-    def found(waiting: dict[bytes, list[tuple[bytes, int]]]) -> Iterator[pa.RecordBatch]:
+                if size >= SORT_BYTES:
+                    yield from ranges(waiting, repeated_starts(list(waiting), length))
+                    waiting, size = {}, 0
         if waiting:
-            starts = repeated_starts(list(waiting), length)
-            rows = [(k, o + a, o + b) for places, own in zip(waiting.values(), starts, strict=True) for k, o in places for a, b in runs(own, length)]
-            if rows:
-                yield _spans(rows)
-
-    dealt = pieces.select("anchor", "text_key", "offset", "piece").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, _SPANS)
-
-
-def _by_string(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated strings around anchors that very many texts share, by their hashes."""
+            yield from ranges(waiting, repeated_starts(list(waiting), length))
+
+    def ranges(places: dict[bytes, tuple[bytes, int]], starts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        rows = [(k, o + a, o + b, None, None, None) for (k, o), own in zip(places.values(), starts, strict=True) for a, b in runs(own, length)]
+        if rows:
+            yield _batch(rows)
+
+    def hot(anchor: int, blocks: int, alike: dict[bytes, list[tuple[bytes, int]]]) -> Iterator[pa.RecordBatch]:
+        starts = repeated_starts(list(alike), length)
+        yield from ranges({p: places[0] for p, places in alike.items()}, starts)
+        strings = []
+        for (piece, places), again in zip(alike.items(), starts, strict=True):
+            hashes = string_hashes(np.frombuffer(piece, np.uint8), length)
+            own = np.empty(len(hashes), _STRING)
+            own["hash"], own["start"] = hashes, np.arange(len(hashes)) + places[0][1]
+            own["alone"], own["text_key"] = len(places) == 1, np.void(places[0][0])
+            own["alone"][again] = False
+            strings.append(own)
+        every = np.concatenate(strings)
+        every = every[np.unique(every["hash"], return_index=True)[1]]
+        part = every["hash"] % np.uint64(blocks)
+        yield _batch([(None, None, None, anchor, i, every[part == i].tobytes()) for i in range(blocks)])
+
+    dealt = pieces.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
+    return dealt.mapInArrow(search, "text_key binary, start int, end int, anchor long, part int, strings binary")
+
+
+def _across_blocks(strings: DataFrame, length: int) -> DataFrame:
+    """Strings that stand alone in their block but occur in another block of the anchor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for _, own in groupby(stream, key=lambda r: r[:2]):
-            own = list(own)
-            packed = [np.frombuffer(r[3], np.uint64).reshape(2, -1) for r in own]
-            hashes = np.concatenate([p[0] for p in packed])
-            _, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            again = np.split(counts[at] > 1, np.cumsum([p.shape[1] for p in packed])[:-1])
-            rows = [(r[2], a, b) for r, p, hit in zip(own, packed, again, strict=True) for a, b in runs(p[1][hit].astype(np.int64), length)]
-            if rows:
-                yield _spans(rows)
-
-    dealt = pieces.select("anchor", "part", "text_key", "strings").repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    return dealt.mapInArrow(search, _SPANS)
+            every = np.frombuffer(b"".join([r[2] for r in own]), _STRING)
+            _, at, counts = np.unique(every["hash"], return_inverse=True, return_counts=True)
+            late = every[(counts[at] > 1) & every["alone"]]
+            if len(late):
+                starts = late["start"].astype(np.int32)
+                keys = pa.array([k.tobytes() for k in late["text_key"]], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys, pa.array(starts), pa.array(starts + np.int32(length))], names=["text_key", "start", "end"])
+
+    dealt = strings.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    return dealt.mapInArrow(search, "text_key binary, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -5,63 +5,73 @@ follows it differs from what follows its shorter suffix by more than its
 parameters cost.  Scoring finds the longest kept context before each word and
 mixes its distribution with those of its suffixes, down to single word counts.
 
-Every word of the training texts is counted.  Frequent words (a bounded number,
-because shares add up to one) travel to all tasks; all others are looked up
-by a join.
+The tree grows with the training texts: contexts and their next words are rows
+of tables, keyed by hashes of word sequences, and only the test ends a context.
+In logarithms, a word's chance is a sum with one part for each sequence that
+ends at the word or just before it, so scoring looks up sequences one by one.
+The most frequent ones travel to all tasks, the others are found by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweld.llm.shingles import hashed_words
+from tabweld.llm.shingles import hashed_words, mix
 from tabweld.session import ship_package
 from tabweld.sources.tables import materialize
 
-FREQUENT = 2e-6  # share of all tokens from which a word is sent to every task: 500,000 words at most
-CONTEXT = 1e-4  # share from which a word sequence can be a context: 10,000 of each length at most
-ENTRY = 1e-6  # share from which a context keeps its own count of a next word: 1,000,000 at most
-LONGEST = 2
+LEAST = 2  # times that a context, and a next word after it, must occur: one occurrence shows no habit
 DISCOUNT = 0.5
-CHUNK = 1 << 22
+CHUNK = 1 << 21
+SENT = 1 << 20  # sequences that travel to every task; the others are joined
+MOST_FILTER_WORDS = 1 << 21
 END = np.uint64(1)  # the token that closes a text
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
 class Order:
-    """The contexts of one length: their codes, what falls to shorter ones, and their own next words."""
+    """The contexts of one length.
 
-    codes: np.ndarray
-    rest: np.ndarray
-    entries: np.ndarray
-    shares: np.ndarray
+    ``contexts`` has ``code, n, rest`` (the share left to the shorter context).
+    ``entries`` has their next words: ``code`` of context and word together,
+    ``context``, ``n``, ``chance`` and ``more`` (log10 of what the entry adds to
+    the share of the shorter context).
+    """
 
-
-@dataclass
-class Tree:
-    words: np.ndarray  # sorted hashes of the frequent words
-    root: np.ndarray  # their probabilities without context
-    orders: list[Order] = field(default_factory=list)
+    contexts: DataFrame
+    entries: DataFrame
 
 
 @dataclass
 class Model:
-    tree: Tree
     vocabulary: DataFrame  # code, n: how often each word occurred
     total: int
     distinct: int
+    orders: list[Order] = field(default_factory=list)
 
     @property
     def below(self) -> float:
         """What a smoothed count is divided by; one share is left for all unknown words."""
         return self.total + 0.5 * (self.distinct + 1)
 
+    def weights(self) -> DataFrame:
+        """``code, n, base, more``: what each sequence adds to a score; ``base`` is set for words."""
+        none = F.lit(None).cast("double").alias("base")
+        parts = [self.vocabulary.select("code", "n", F.log10((F.col("n") + 0.5) / self.below).alias("base"), F.lit(0.0).alias("more"))]
+        for order in self.orders:
+            parts.append(order.contexts.select("code", "n", none, F.log10("rest").alias("more")))
+            parts.append(order.entries.select("code", "n", none, "more"))
+        return reduce(DataFrame.union, parts)
+
 
 def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of ``wanted`` in sorted ``values``, or -1."""
@@ -77,116 +87,114 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def contexts(tree: Tree, ids: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length, the place of the kept context before every token, or -1.
+def sequences(ids: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length from one on, the codes of the token sequences that end at each place.
+
+    Where a text has fewer tokens up to a place, the code there means nothing.
+    """
+    code = ids
+    while True:
+        yield code
+        code = np.append(code[:1], mix(code[:-1] * _STEP + ids[1:]))
+
+
+def depths(first: np.ndarray) -> np.ndarray:
+    """How many tokens of its text stand before each token."""
+    return np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+
+
+def code_filter(codes: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``code``, and for few others while the codes are not too many.
 
-    A longer context is looked up only where its shorter suffix was kept.
+    The size is bounded, so the filter only saves work; joins decide.
     """
-    depth = np.arange(len(ids)) - np.repeat(first[:-1], np.diff(first))
-    code = np.zeros(len(ids), np.int64)
-    n, state = len(tree.words), np.zeros(len(ids), np.int64)
-    for length, order in enumerate(tree.orders, 1):
-        previous = np.full(len(ids), -1)
-        previous[length:] = ids[:-length]
-        known = (depth >= length) & (previous >= 0) & (state >= 0)
-        # The code of a context is the place of its suffix in the tree and the word before it.
-        code = np.where(known, state * n + previous, -1)
-        state = np.where(known, find(order.codes, code), -1)
-        yield state
+    size = min(MOST_FILTER_WORDS, 1 << max(4, (codes.count() // 4).bit_length()))
+    place = F.shiftrightunsigned("code", 65 - size.bit_length()).alias("place")
+    rows = codes.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(size, np.int64)
+    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def may_hold(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return (bits[codes >> np.uint64(65 - len(bits).bit_length())] >> (codes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _summed(parts: list[np.ndarray]) -> pa.RecordBatch:
-    values, counts = np.unique(np.concatenate(parts), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["code", "n"])
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+    _, at, counts = np.unique(columns[0], return_index=True, return_counts=True)
+    values = [pa.array(c[at].view(np.int64)) for c in columns]
+    return pa.RecordBatch.from_arrays([*values, pa.array(counts)], names=["code", "context", "shorter"][: len(values)] + ["n"])
 
 
-def _counted(texts: DataFrame, codes) -> DataFrame:
-    """Total counts of the 64-bit codes that ``codes`` gives for batches of texts."""
+def _counted(texts: DataFrame, codes, names: list[str]) -> DataFrame:
+    """Total counts of what ``codes`` gives for batches of texts; the first column decides the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for ids, first in tokens(batch.column(0)):
                 parts.append(codes(ids, first))
-                size += len(parts[-1])
+                size += len(parts[-1][0])
                 if size >= CHUNK:
                     yield _summed(parts)
                     parts, size = [], 0
         if size:
             yield _summed(parts)
 
-    return texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{c} long" for c in [*names, "n"])
+    return texts.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def grow(texts: DataFrame, tree: Tree, total: int) -> bool:
+def grow(texts: DataFrame, model: Model) -> bool:
     """Add the contexts that are one word longer; False if there are none.
 
-    Contexts must be frequent, and a divergence test compares what follows
-    them with what their suffix predicts.
+    A divergence test compares how well a context and its suffix predict what follows the context.
     """
-    n = len(tree.words)
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-    length = len(tree.orders) + 1
-
-    def longer(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the code of the longer context before it, or -1; and the token's own place."""
-        known, own = shared.value, find(shared.value.words, ids)
-        state = np.zeros(len(ids), np.int64)
-        for state in contexts(known, own, first):
-            pass
-        depth = np.arange(len(ids)) - np.repeat(first[:-1], np.diff(first))
-        previous = np.full(len(ids), -1)
-        previous[length:] = own[:-length]
-        return np.where((state >= 0) & (depth >= length) & (previous >= 0), state * n + previous, -1), own
-
-    def context_codes(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        code, _ = longer(ids, first)
-        return code[code >= 0]
-
-    frequent = _counted(texts, context_codes).where(F.col("n") >= max(2.0, CONTEXT * total)).toArrow()
-    if not len(frequent):
+    spark, length = texts.sparkSession, len(model.orders) + 1
+    if model.orders:
+        shorter = model.orders[-1].entries.select("code", "chance")
+        suffixes = code_filter(model.orders[-1].contexts)
+    else:
+        shorter = model.vocabulary.where(F.col("n") >= LEAST).select("code", ((F.col("n") + 0.5) / model.below).alias("chance"))
+        suffixes = None
+    shared = spark.sparkContext.broadcast((suffixes, code_filter(shorter)))
+
+    def longer(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each context by itself (with 0 as its shorter sequence), then with its next word."""
+        kept, known = shared.value
+        *lower, same, whole = islice(sequences(ids), length + 1)
+        at = np.flatnonzero(depths(first) >= length)
+        if lower:
+            at = at[may_hold(kept, lower[-1][at - 1])]
+        alone = same[at - 1]
+        at = at[may_hold(known, same[at])]
+        # A context's own row must differ from that of the same words as an entry.
+        return np.append(~alone, whole[at]), np.append(alone, same[at - 1]), np.append(np.zeros_like(alone), same[at])
+
+    counted = _counted(texts, longer, ["code", "context", "shorter"]).where(F.col("n") >= LEAST)
+    counted = materialize(spark, counted)
+    shared.destroy()
+    sizes = counted.where("shorter = 0").select("context", F.col("n").alias("size"))
+    before = shorter.select(F.col("code").alias("shorter"), F.col("chance").alias("before"))
+    entries = counted.where("shorter <> 0").join(before, "shorter").drop("shorter")
+
+    told = entries.groupBy("context").agg(F.count("*").alias("words"), F.sum("n").alias("told"))
+    rest = 1 - (F.col("told") - DISCOUNT * F.col("words")) / F.col("size")
+    mixed = entries.join(told.join(sizes, "context").withColumn("rest", rest), "context")
+    mixed = mixed.withColumn("chance", (F.col("n") - DISCOUNT) / F.col("size") + F.col("rest") * F.col("before"))
+    mixed = materialize(spark, mixed)
+
+    # All other next words get the share that is left of what the suffix gives them.
+    gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("before"))) + (F.col("size") - F.col("told")) * F.log("rest")
+    judged = mixed.groupBy("context", "size", "told", "words", "rest").agg(gain.alias("gain"))
+    kept = judged.where(F.col("gain") > F.col("words") * F.log("size") / 2)
+    contexts = materialize(spark, kept.select(F.col("context").alias("code"), F.col("size").alias("n"), "rest"))
+    if contexts.isEmpty():
         return False
-    by_code = np.argsort(frequent["code"].to_numpy())
-    codes, sizes = frequent["code"].to_numpy()[by_code], frequent["n"].to_numpy()[by_code]
-
-    def pair_codes(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        code, own = longer(ids, first)
-        at = find(codes, code)
-        good = (at >= 0) & (own >= 0)
-        return at[good] * n + own[good]
-
-    pairs = _counted(texts, pair_codes).where(F.col("n") >= max(2.0, ENTRY * total)).toArrow()
-    entries, counts = pairs["code"].to_numpy(), pairs["n"].to_numpy()
-    order = np.argsort(entries)
-    entries, counts = entries[order], counts[order]
-    at, word = entries // n, entries % n
-
-    # Probability of each next word after the shorter context.
-    suffix = codes // n
-    before = tree.root[word]
-    chain = suffix[at]
-    states = []
-    for lower in reversed(tree.orders):
-        states.append((lower, chain))
-        chain = lower.codes[chain] // n
-    for lower, state in reversed(states):
-        hit = find(lower.entries, state * n + word)
-        before = lower.rest[state] * before + np.where(hit >= 0, lower.shares[hit] if len(lower.shares) else 0, 0)
-
-    gain = np.bincount(at, counts * np.log(counts / sizes[at] / before), len(codes))
-    told, left = np.bincount(at, counts, len(codes)), np.bincount(at, before, len(codes))
-    others = sizes - told
-    gain += np.where(others > 0, others * np.log(np.maximum(others, 1) / sizes / np.maximum(1 - left, 1e-12)), 0)
-    cost = np.bincount(at, minlength=len(codes)) * np.log(sizes) / 2
-    kept = np.flatnonzero(gain > cost)
-    if not len(kept):
-        return False
-    place = np.full(len(codes), -1)
-    place[kept] = np.arange(len(kept))
-    own = place[at] >= 0
-    shares = (counts - DISCOUNT) / sizes[at]
-    rest = 1 - np.bincount(at, shares, len(codes))
-    tree.orders.append(Order(codes[kept], rest[kept], place[at[own]] * n + word[own], shares[own]))
+    own = mixed.join(contexts.select(F.col("code").alias("context")), "context", "left_semi")
+    more = F.log10(F.col("chance") / F.col("before") / F.col("rest"))
+    model.orders.append(Order(contexts, materialize(spark, own.select("code", "context", "n", "chance", more.alias("more")))))
     return True
 
 
@@ -194,18 +202,30 @@ def train(texts: DataFrame) -> Model:
     """Count all tokens of ``text`` and grow a tree of contexts."""
     spark = texts.sparkSession
     ship_package(spark)
-    vocabulary = materialize(spark, _counted(texts, lambda ids, first: ids))
+    vocabulary = materialize(spark, _counted(texts, lambda ids, first: (ids,), ["code"]))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(Tree(np.empty(0, np.uint64), np.empty(0)), vocabulary, total, distinct)
-    top = vocabulary.where(F.col("n") >= FREQUENT * total).toArrow()
-    words, counts = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    by_word = np.argsort(words)
-    model.tree = Tree(words[by_word], (counts[by_word] + 0.5) / model.below)
-    while len(words) and len(model.tree.orders) < LONGEST and grow(texts, model.tree, total):
+    model = Model(vocabulary, total, distinct)
+    while total and grow(texts, model):
         pass
     return model
 
 
+def _most_frequent(weights: DataFrame) -> tuple[int, tuple[np.ndarray, ...]]:
+    """The count from which sequences travel to all tasks, and their codes, ``base`` (NaN if unset) and ``more``."""
+    sizes = weights.groupBy("n").agg(F.count("*").alias("rows")).toArrow()
+    n, rows = sizes["n"].to_numpy(), sizes["rows"].to_numpy()
+    by_size = np.argsort(-n)
+    fits = n[by_size][np.cumsum(rows[by_size]) <= SENT]
+    limit = int(fits[-1]) if len(fits) else int(n.max(initial=0)) + 1
+    top = weights.where(F.col("n") >= limit).select("code", "base", "more").toArrow()
+    # A sequence can have one row as a context and one as an entry.
+    codes, at = np.unique(top["code"].to_numpy().view(np.uint64), return_inverse=True)
+    base, own = np.full(len(codes), np.nan), top["base"].to_numpy()
+    words = ~np.isnan(own)
+    base[at[words]] = own[words]
+    return limit, (codes, base, np.bincount(at, top["more"].to_numpy(), len(codes)))
+
+
 def score(docs: DataFrame, training: Column) -> DataFrame:
     """Score every text with a model of the texts for which ``training`` holds.
 
@@ -221,50 +241,60 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     learned = train(rows.where("training"))
-    shared = spark.sparkContext.broadcast(learned.tree)
+    weights, longest = learned.weights(), len(learned.orders) + 1
+    limit, top = _most_frequent(weights)
+    shared = spark.sparkContext.broadcast((code_filter(weights), *top))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        n = len(model.words)
+        known, codes, bases, mores = shared.value
         for batch in batches:
             sums: list[np.ndarray] = []
             rare: list[np.ndarray] = []
+            sizes: list[np.ndarray] = []
             for ids, first in tokens(batch.column(2)):
-                own = find(model.words, ids)
-                known = own >= 0
-                chance = np.where(known, model.root[own] if n else 1.0, 1.0)
-                base = np.log10(chance)
-                for order, state in zip(model.orders, contexts(model, own, first), strict=True):
-                    inside = np.flatnonzero(state >= 0)
-                    hit = find(order.entries, np.where(known[inside], state[inside] * n + own[inside], -1))
-                    more = np.where(hit >= 0, order.shares[hit] if len(order.shares) else 0, 0)
-                    chance[inside] = order.rest[state[inside]] * chance[inside] + more
-                starts = first[:-1]
-                sums.append(np.stack([np.diff(first), np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(np.log10(chance), starts)]))
-                rare += np.split(ids[~known].view(np.int64), np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))[:-1])
+                n, depth = len(first) - 1, depths(first)
+                text = np.repeat(np.arange(n), np.diff(first))
+                seen, base, more = np.zeros((3, n))
+                others, owners = [], []
+                for before, code in enumerate(islice(sequences(ids), longest)):
+                    at = np.flatnonzero((depth >= before) & may_hold(known, code))
+                    place = find(codes, code[at])
+                    hit, own = place[place >= 0], text[at[place >= 0]]
+                    more += np.bincount(own, mores[hit], n)
+                    if not before:
+                        seen += np.bincount(own, minlength=n)
+                        base += np.bincount(own, bases[hit], n)
+                    others.append(code[at[place < 0]])
+                    owners.append(text[at[place < 0]])
+                owner = np.concatenate(owners)
+                rare.append(np.concatenate(others)[np.argsort(owner, kind="stable")])
+                sizes.append(np.bincount(owner, minlength=n))
+                sums.append(np.stack([np.diff(first), seen, base, more]))
             if sums:
-                length, seen, base, whole = np.concatenate(sums, axis=1)
+                length, seen, base, more = np.concatenate(sums, axis=1)
+                ends = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), batch.column(3), pa.array(length.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(whole), pa.array(rare, pa.list_(pa.int64()))],
-                    names=["row_id", "doc_id", "training", "n_tokens", "seen", "base", "whole", "rare"],
+                    [batch.column(0), batch.column(1), batch.column(3), pa.array(length.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(more), lists],
+                    names=["row_id", "doc_id", "training", "n_tokens", "seen", "base", "more", "rare"],
                 )
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"row_id long, doc_id {id_type}, training boolean, n_tokens long, seen long, base double, whole double, rare array<long>"
+    schema = f"row_id long, doc_id {id_type}, training boolean, n_tokens long, seen long, base double, more double, rare array<long>"
     numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text", "training")
     scored = materialize(spark, numbered.mapInArrow(measure, schema))
-    looked_up = scored.select("row_id", F.explode("rare").alias("code")).join(learned.vocabulary, "code", "left")
-    rare = looked_up.groupBy("row_id").agg(
-        F.count("n").alias("rare_seen"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(learned.below))).alias("rare_base"),
-    )
+    looked_up = scored.select("row_id", F.explode("rare").alias("code")).join(weights.where(F.col("n") < limit).drop("n"), "code")
+    found = looked_up.groupBy("row_id").agg(F.count("base").alias("rare_seen"), F.sum("base").alias("rare_base"), F.sum("more").alias("rare_more"))
     none = F.lit(0.0)
-    return scored.drop("rare").join(rare, "row_id", "left").select(
+    summed = scored.drop("rare").join(found, "row_id", "left").withColumn("n_known", F.col("seen") + F.coalesce("rare_seen", F.lit(0)))
+    unknown = (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(0.5 / learned.below))
+    summed = summed.withColumn("base_score", F.col("base") + F.coalesce("rare_base", none) + unknown)
+    return summed.select(
         "doc_id",
         "training",
         "n_tokens",
-        (F.col("seen") + F.coalesce("rare_seen", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(learned.total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
-        (F.col("whole") + F.coalesce("rare_base", none)).alias("score"),
+        "base_score",
+        (F.col("base_score") + F.col("more") + F.coalesce("rare_more", none)).alias("score"),
     )

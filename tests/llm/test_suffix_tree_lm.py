@@ -40,15 +40,30 @@ def test_chances_after_a_context_sum_to_one(spark):
             text.append(follow[text[-1]] if rng.random() < 0.8 else rng.choice(words))
         texts.append((" ".join(text),))
     model = suffix_tree_lm.train(spark.createDataFrame(texts, "text string"))
-    tree, n = model.tree, len(model.tree.words)
-    assert n == 4  # three words and the end
-    assert math.isclose(tree.root.sum() + 0.5 / model.below, 1)  # the rest is for unknown words
-    first = tree.orders[0]
-    assert len(first.codes) == 3
-    for state in range(3):
-        own = first.entries // n == state
-        assert math.isclose(first.shares[own].sum() + first.rest[state], 1)
-        assert first.shares[own].max() > 0.75
+    assert model.distinct == 4  # three words and the end
+    roots = [10**r.base for r in model.weights().where("base is not null").collect()]
+    assert math.isclose(sum(roots) + 0.5 / model.below, 1)  # the rest is for unknown words
+    contexts = {r.code: r for r in model.orders[0].contexts.collect()}
+    assert len(contexts) == 3
+    for code, context in contexts.items():
+        own = model.orders[0].entries.where(F.col("context") == code).collect()
+        assert math.isclose(sum((r.n - suffix_tree_lm.DISCOUNT) / context.n for r in own) + context.rest, 1)
+        before = sum(r.chance / 10**r.more / context.rest for r in own)
+        assert math.isclose(sum(r.chance for r in own) + context.rest * (1 - before), 1)
+        assert max((r.n - suffix_tree_lm.DISCOUNT) / context.n for r in own) > 0.75
+
+
+@pytest.mark.parametrize("sent", [1 << 22, 5])
+def test_rare_and_long_contexts_count(spark, monkeypatch, sent):
+    """What follows "k? x? y" depends on all three words, however rare they are among all words."""
+    monkeypatch.setattr(suffix_tree_lm, "SENT", sent)  # 5: nearly all sequences are joined
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(300)]
+    texts += [f"k{i} x{i % 5} y z{i}" for i in range(40) for _ in range(6)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "k7 x2 y z7"), (-2, "k7 x2 y z12")], "doc_id long, text string")
+    got = {r.doc_id: r for r in suffix_tree_lm.score(docs, F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert math.isclose(got[-1].base_score, got[-2].base_score)
+    assert got[-1].score > got[-2].score + 1
 
 
 def test_without_training_texts(spark):

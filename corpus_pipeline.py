@@ -25,9 +25,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies."""
-    surplus = minhash.near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-copies.
+
+    Rows are told apart by a number of their own, because ids can be missing or repeated.
+    """
+    numbered = materialize(spark, docs.withColumn("__row", F.monotonically_increasing_id()))
+    copies = minhash.near_copies(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    surplus = copies.where(~F.col("kept")).select(F.col("doc_id").alias("__row"))
+    return numbered.join(surplus, "__row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     each = each.select("text_key", "doc_id", *[F.col(f"a.{a}").alias(b) for a, b in names.items()])
     shared = each.groupBy("anchor").agg(F.count("*").alias("members"), F.sum("places").alias("n")).where("n > 1").drop("n")
     cuts = each.join(shared, "anchor").groupBy("text_key", "doc_id").agg(F.collect_list(F.struct("anchor", "start", "last", "members")).alias("cuts"))
-    found = materialize(spark, _in_blocks(_pieces(texts.join(cuts, ["doc_id", "text_key"]), length), length))
+    own = F.expr("t.text_key = c.text_key and t.doc_id <=> c.doc_id")
+    found = materialize(spark, _in_blocks(_pieces(texts.alias("t").join(cuts.alias("c"), own).select("t.*", "c.cuts"), length), length))
     spans = found.where("text_key is not null").select("text_key", "start", "end")
     met = _across_blocks(found.where("text_key is null").select("anchor", "part", "strings"), length)
     copied = distinct.where("copies > 1").select("text_key", F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end"))

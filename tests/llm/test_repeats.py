@@ -52,3 +52,9 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "q" * 5 + "abcdefgh"), (1, "q" * 5 + "abcdefgh"), (None, "abc")], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed) for r in repeats.remove_repeats(docs, 6).collect()) == [(3, 0), (13, 13), (13, 13)]
     assert repeats.remove_repeats(docs.limit(0), 6).count() == 0
+
+
+def test_row_without_an_id_shares_a_passage(spark):
+    passage = "".join(random.Random(3).choices("abcdefgh ", k=60))
+    docs = spark.createDataFrame([(None, "x" * 9 + passage), (1, passage + "y" * 9), (None, "z" * 20)], "doc_id long, text string")
+    assert sorted((r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs, 60).collect()) == [(0, b"z" * 20), (60, b"x" * 9), (60, b"y" * 9)]

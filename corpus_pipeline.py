@@ -14,7 +14,7 @@ from tabweld.llm import bpe, minhash, mixing, quality, repeats
 from tabweld.sources.tables import materialize, read_table
 
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
-PASSAGE_BYTES = 240  # nearly every passage of 50 words is longer
+PASSAGE_WORDS = 51
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,10 +36,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of about 50 words and more that occur twice; documents with nothing left go."""
-    cut = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
-    # A cut can split a character, whose remaining bytes are then replaced.
-    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
+    """Cut passages of more than 50 words that occur twice; documents with nothing left go."""
+    cut = repeats.remove_passages(docs, PASSAGE_WORDS)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     left = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return left.where("n_removed = 0 or trim(text) <> ''").select(*docs.columns)
 

@@ -31,6 +31,7 @@ from tabweld.sources.tables import materialize
 
 MOST_PIECES = 512  # pieces of one anchor that are sorted together; see _across_blocks
 SORT_BYTES = 1 << 18
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _BYTE = np.random.default_rng(31337).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -281,6 +282,55 @@ def _across_blocks(strings: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(search, "text_key binary, start int, end int")
 
 
+def _passages(text: bytes, spans: list[dict[str, int]], words: int) -> tuple[np.ndarray, ...]:
+    """Hash, start and end of each passage of ``words`` words that lies inside the spans."""
+    data = np.frombuffer(text, np.uint8)
+    edges = np.diff(np.concatenate([[True], _BLANK[data], [True]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
+    n = max(0, len(starts) - words + 1)
+    starts, ends = starts[:n], ends[words - 1 :]
+    open_spans = np.zeros(len(data) + 1, np.int64)
+    np.add.at(open_spans, [s["start"] for s in spans], 1)
+    np.add.at(open_spans, [s["end"] for s in spans], -1)
+    outside = np.append(0, np.cumsum(np.cumsum(open_spans[:-1]) == 0))
+    inside = outside[starts] == outside[ends]
+    starts, ends = starts[inside], ends[inside]
+    up, down = power_tables(len(data) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64))
+    return mix((sums[ends] - sums[starts]) * down[starts]).view(np.int64), starts.astype(np.int32), ends.astype(np.int32)
+
+
+def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Byte ranges of passages of ``words`` words that occur more than once, as ``text_key`` and ``spans``.
+
+    Such a passage has a byte for each word and one between any two, so all of it
+    lies in repeated strings of that length.  Passages are compared only there.
+    """
+    spans = repeated_spans(docs, 2 * words - 1)
+    texts = docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(spans, "text_key")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, found in zip(*batch.columns, strict=True):
+                codes, starts, ends = _passages(text.as_py().encode(), found.as_py(), words)
+                if len(codes):
+                    keys = pa.array([key.as_py()] * len(codes), pa.binary())
+                    yield pa.RecordBatch.from_arrays([keys, pa.array(codes), pa.array(starts), pa.array(ends)], names=["text_key", "code", "start", "end"])
+
+    found = texts.select("text_key", "text", "spans").mapInArrow(search, "text_key binary, code long, start int, end int")
+    found = materialize(docs.sparkSession, found)
+    again = found.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
+    return found.join(again, "code", "left_semi").groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def remove_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Cut every passage of ``words`` words or more that occurs more than once; columns as in :func:`remove_repeats`.
+
+    Words are runs of bytes other than ASCII white space.
+    """
+    return _without(docs, repeated_passages(docs, words))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers.
 
@@ -290,7 +340,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     and keeps all other columns; existing columns of these names are replaced.
     Null texts count as empty.  Repeated rows are copies of each other.
     """
-    spans = repeated_spans(docs, length)
+    return _without(docs, repeated_spans(docs, length))
+
+
+def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cut the spans of each text."""
     keyed = docs.withColumn("__key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     joined = keyed.join(spans.select(F.col("text_key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left").drop("__key")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweld.llm import ann, bpe, cap_filters, minhash, mixing, quality, repeats, suffix_tree_lm, token_store
+from tabweld.llm import ann, bpe, cap_filters, minhash, mixing, quality, repeats, suffix_tree_lm, token_store, toxicity
 from tabweld.sources.tables import read_table, scratch_dir
 
 
@@ -77,3 +77,14 @@ def fit_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = docs.join(read_table(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
     rates = mixing.fit_rates(docs, labelled.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_TARGETS, least=1.0)
     return rates.withColumn("uses", mixing.copies(F.col("rate"), F.col("doc_id")))
+
+
+def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score(docs, labelled)
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweld.llm.shingles import hashed_words, text_parts
+from tabweld.session import ship_package
 
 SAMPLE_DOCUMENTS = 20_000
 GRAM = 6
@@ -91,6 +92,7 @@ def fit(docs: DataFrame, labelled: DataFrame, n_classes: int, sample: int = SAMP
     picked by a hash of the id, so it does not depend on the order of rows.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     rows = labelled.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # At most ``sample`` pairs of numbers, so sending them to every task is cheap.
     chosen = docs.select("doc_id", "text").join(F.broadcast(rows.select("doc_id", "label")), "doc_id")

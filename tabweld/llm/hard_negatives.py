@@ -77,14 +77,18 @@ class _Tile:
             own = slice(a, a + step)
             scores = (self.x[own].astype(x.dtype) @ x.T).astype(np.int64)
             allowed = ((self.labels[own, None] == labels) == self.same) & (self.ids[own, None] != ids)
-            packed = (scores << SLICE_BITS) + place
+            heights = scores
+            if np.abs(scores).max() >= 1 << (62 - SLICE_BITS):  # too large to pack: their order is enough
+                heights = np.unique(scores, return_inverse=True)[1].reshape(scores.shape)
+            packed = (heights << SLICE_BITS) + place
             for w in range(self.bounds.shape[1]):
                 low, high = self.bounds[own, w, :1], self.bounds[own, w, 1:]
                 fits = np.where(allowed & (100 * scores >= low) & (100 * scores <= high), packed, NONE)
                 best = np.partition(fits, n - self.first, axis=1)[:, n - self.first :] if n > self.first else fits
                 there = best != NONE
-                new = np.where(there, best >> SLICE_BITS, NONE)
-                which = np.where(there, ids[n - 1 - (best & ((1 << SLICE_BITS) - 1))], 0)
+                at = np.where(there, n - 1 - (best & ((1 << SLICE_BITS) - 1)), 0)
+                new = np.where(there, np.take_along_axis(scores, at, 1), NONE)
+                which = np.where(there, ids[at], 0)
                 new, which = np.hstack([self.scores[own, w], new]), np.hstack([self.found[own, w], which])
                 ranked = np.lexsort((which, ~new), axis=1)[:, : self.first]
                 self.scores[own, w] = np.take_along_axis(new, ranked, 1)
@@ -170,7 +174,7 @@ def mine(
 
     ``vectors`` has ``vec_id, embedding, label``; rows for which ``is_anchor`` holds are
     anchors.  Components are scaled and rounded down to whole numbers, and a score is
-    their exact inner product (below 2**49).  Higher scores come first, then smaller ids.
+    their exact inner product (up to 2**56).  Higher scores come first, then smaller ids.
     A positive of score ``p`` takes the first ``negatives`` rows of other labels that score
     between ``low`` and ``high`` percent of ``p``.
 

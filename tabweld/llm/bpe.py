@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tabweld.llm.arrow import with_batch_columns
+from tabweld.llm.arrow import kept, with_batch_columns
 
 END = "￿"  # stands for the end-of-word mark as one character
 NEVER = 1 << 60
-CACHE_WORDS = 1 << 18
+CACHE_WORDS = 1 << 17
 
 
 def default_vocabulary() -> str:
@@ -71,10 +71,12 @@ class WordEncoder:
         self.tokens_at.make_automaton()
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
-        self.splitter = Tokenizer.from_str(json.dumps(spec)).pre_tokenizer
+        bare = spec | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": [], "unk_token": None}}
+        self.splitter = Tokenizer.from_str(json.dumps(bare)).pre_tokenizer
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.bytes = {b: c for b, c in byte_characters().items() if chr(b) != c}
         self.by_word: dict[str, tuple[bytes, str]] = {}
+        self.earlier: dict[str, tuple[bytes, str]] = {}
 
     def _marked(self, token: str) -> str:
         return token[: -len(self.suffix)] + END if token.endswith(self.suffix) else token
@@ -138,17 +140,23 @@ class WordEncoder:
         return tuple(ids[::-1])
 
     def _word(self, word: str) -> tuple[bytes, str]:
-        """The ids (as int32 bytes) and the decoded text of one lower-case word."""
+        """The ids (as int32 bytes) and the decoded text of one lower-case word.
+
+        Words in use stay known: when there are too many, only those not seen for long go.
+        """
+        if len(self.by_word) >= CACHE_WORDS:
+            self.by_word, self.earlier = {}, self.by_word
+        if word in self.earlier:
+            entry = self.by_word[word] = self.earlier[word]
+            return entry
         shown = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.bytes)
         ids = self.encode_word(shown)
-        if len(self.by_word) >= CACHE_WORDS:
-            self.by_word.clear()
         entry = self.by_word[word] = array("i", ids).tobytes(), self.decode(ids)
         return entry
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids (as int32 bytes) of a whole text, and what they decode to."""
-        get, make, done = self.by_word.get, self._word, []
+        make, done = self._word, []
         for piece in self.at_special.split(text) if any(s in text for s in self.special) else (text,):
             if piece in self.special:
                 done.append((array("i", [self.special[piece]]).tobytes(), piece))
@@ -156,7 +164,7 @@ class WordEncoder:
             if not piece.isascii():
                 # Letters are lowered one by one, so a final sigma is not special.
                 piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            done += [get(w) or make(w) for w in self._split(piece.lower())]
+            done += [self.by_word.get(w) or make(w) for w in self._split(piece.lower())]
         return b"".join([d[0] for d in done]), " ".join([d[1] for d in done])
 
     def _split(self, text: str) -> list[str]:
@@ -170,15 +178,9 @@ class WordEncoder:
         return " ".join([self.names[i] for i in ids])
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def encoder_for(spec_text: str) -> WordEncoder:
-    """One encoder for each vocabulary and Python worker."""
-    if spec_text not in _encoders:
-        _encoders.clear()
-        _encoders[spec_text] = WordEncoder(json.loads(spec_text))
-    return _encoders[spec_text]
+    """The encoder of a vocabulary, kept by the process while it runs tasks that encode."""
+    return kept(spec_text, lambda: WordEncoder(json.loads(spec_text)))
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
@@ -207,7 +209,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -
         T.StructField("token_ids", T.ArrayType(T.IntegerType())),
         T.StructField("decoded", T.StringType()),
     ]
-    return with_batch_columns(docs, [text], added, compute)
+    return with_batch_columns(docs, [text], added, compute, reuse=True)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None, ids: str = "token_ids") -> DataFrame:
@@ -219,4 +221,4 @@ def decode(encoded: DataFrame, vocabulary: str | None = None, ids: str = "token_
         encoder = encoder_for(shared.value)
         return [pa.array([encoder.decode(x.as_py() or []) for x in lists], pa.string())]
 
-    return with_batch_columns(encoded, [ids], [T.StructField("decoded", T.StringType())], compute)
+    return with_batch_columns(encoded, [ids], [T.StructField("decoded", T.StringType())], compute, reuse=True)

@@ -44,9 +44,9 @@ def near_equal_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice and describe what is left of each document."""
+    """Cut every 400-byte string that occurs twice; describes and gives what is left of each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(docs, length=400).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return repeats.remove_repeats(docs, length=400).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

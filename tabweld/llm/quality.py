@@ -9,6 +9,8 @@ estimated from how much the rates really differ.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,12 +39,13 @@ def _strength(groups: DataFrame, total: str, n: str, mean: Column) -> float:
     return float(np.clip(row["level"] / row["n"] / max(between, 1e-9), 1.0, 1e6))
 
 
-def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Column, least: float = 0.5) -> DataFrame:
+def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Column, least: float = 0.5, carried: Sequence[str] = ()) -> DataFrame:
     """Judge every document: ``doc_id``, ``text_posterior``, ``toxic_posterior``, ``site_rate``, ``posterior``, ``accepted``.
 
     ``labels`` has ``doc_id, quality, toxic`` (0 or 1) for some documents; a
     document is good when its quality is 1 and it is not toxic.  ``posterior``
-    combines text and site; documents below ``least`` are not accepted.
+    combines text and site; documents below ``least`` are not accepted.  Columns of ``docs``
+    named in ``carried`` follow, to tell rows apart whose ids are missing or repeated.
 
     A document never counts as evidence for its own site.  Null hosts use the rate
     of all documents, null paths that of their host.  Null and empty texts hold
@@ -59,7 +62,7 @@ def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
         return [pa.array(found[:, GOOD]), pa.array(found[:, TOXIC])]
 
     added = [T.StructField("text_posterior", T.DoubleType()), T.StructField("toxic_posterior", T.DoubleType())]
-    rows = docs.select("doc_id", "text", host.cast("string").alias("host"), path.cast("string").alias("path"))
+    rows = docs.select("doc_id", *carried, "text", host.cast("string").alias("host"), path.cast("string").alias("path"))
     judged = materialize(spark, with_batch_columns(rows, ["text"], added, judge).drop("text"))
 
     mean = F.lit(float(judged.agg(F.avg("text_posterior")).first()[0] or 0.5))
@@ -86,5 +89,5 @@ def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
     combined = log_odds(own) + log_odds(F.col("site_rate")) - log_odds(mean)
     posterior = 1 / (1 + F.exp(-combined))
     return rated.select(
-        "doc_id", "text_posterior", "toxic_posterior", "site_rate", posterior.alias("posterior"), (posterior >= least).alias("accepted")
+        "doc_id", "text_posterior", "toxic_posterior", "site_rate", posterior.alias("posterior"), (posterior >= least).alias("accepted"), *carried
     )

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabweld.llm.arrow import free
 from tabweld.llm.shingles import hashed_words, text_parts
 from tabweld.session import ship_package
 
@@ -99,6 +100,7 @@ def fit(docs: DataFrame, labelled: DataFrame, n_classes: int, sample: int = SAMP
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         counts = np.zeros((n_classes, 1 << BUCKET_BITS), np.int32)
         seen = np.zeros(n_classes, np.int64)
         for batch in batches:

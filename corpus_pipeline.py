@@ -17,19 +17,21 @@ LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 PASSAGE_WORDS = 51
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Give rows a number of their own, because ids can be missing or repeated."""
+    return materialize(spark, docs.withColumn("__row", F.monotonically_increasing_id()))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that their text and site show to be poor or toxic."""
-    rated = quality.rate_documents(docs, read_table(spark, tables_dir, "labels"), F.col("source"), F.col("lang"))
-    rejected = rated.where(~F.col("accepted")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    numbered = _numbered(spark, docs)
+    rated = quality.rate_documents(numbered, read_table(spark, tables_dir, "labels"), F.col("source"), F.col("lang"), carried=["__row"])
+    return numbered.join(rated.where(~F.col("accepted")), "__row", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies.
-
-    Rows are told apart by a number of their own, because ids can be missing or repeated.
-    """
-    numbered = materialize(spark, docs.withColumn("__row", F.monotonically_increasing_id()))
+    """Keep one document of each group of near-copies."""
+    numbered = _numbered(spark, docs)
     copies = minhash.near_copies(numbered.select(F.col("__row").alias("doc_id"), "text"))
     surplus = copies.where(~F.col("kept")).select(F.col("doc_id").alias("__row"))
     return numbered.join(surplus, "__row", "left_anti").select(*docs.columns)

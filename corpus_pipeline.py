@@ -18,7 +18,13 @@ PASSAGE_WORDS = 51
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Give rows a number of their own, because ids can be missing or repeated."""
+    """Add ``__row``, a number that no other row has.
+
+    That is the id, unless ids are missing or repeated; then rows are numbered and saved.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("__row", F.col("doc_id"))
     return materialize(spark, docs.withColumn("__row", F.monotonically_increasing_id()))
 
 
@@ -26,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Drop documents that their text and site show to be poor or toxic."""
     numbered = _numbered(spark, docs)
     rated = quality.rate_documents(numbered, read_table(spark, tables_dir, "labels"), F.col("source"), F.col("lang"), carried=["__row"])
-    return numbered.join(rated.where(~F.col("accepted")), "__row", "left_anti").select(*docs.columns)
+    return numbered.join(rated.where(~F.col("accepted")).select("__row"), "__row", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -149,25 +149,54 @@ def sniff(data: bytes) -> tuple[str, str, str]:
     except UnicodeDecodeError:
         text = data.decode("iso-8859-1")
         encoding = "ISO-8859-1"
-    first_line = data.split(b"\n", 1)[0].decode("utf-8", errors="ignore")
-    if "~" in first_line:
-        sep = "~"
-    elif ";" in first_line:
-        sep = ";"
-    else:
-        sep = ","
-    return encoding, sep, text
+    return encoding, separator(data.split(b"\n", 1)[0]), text
+
+
+def separator(first_line: bytes) -> str:
+    """The separator that a block's first line shows."""
+    return next((s for s in "~;" if s.encode() in first_line), ",")
+
+
+def record_reader(lines: Iterator[str], sep: str) -> Iterator[list[str]]:
+    """Records of text lines; takes no more lines than the records asked for need.
+
+    The csv module reads separators of one character.  A longer one follows the same
+    rules here.  With a separator that holds a quote or a line break nothing can be
+    quoted: every line is a record.
+    """
+    if any(c in sep for c in '"\r\n'):
+        return (line.rstrip("\r\n").split(sep) if line.strip("\r\n") else [] for line in lines)
+    if len(sep) == 1:
+        return csv.reader(lines, delimiter=sep, quotechar='"', doublequote=True, strict=False)
+    return _long_separated(lines, sep)
+
+
+def _long_separated(lines: Iterator[str], sep: str) -> Iterator[list[str]]:
+    for line in lines:
+        text, at, fields = line.rstrip("\r\n"), 0, []
+        while text and at >= 0:
+            value = ""
+            if text.startswith('"', at):
+                at += 1
+                while (end := text.find('"', at)) < 0 or text.startswith('""', end):
+                    if end >= 0:
+                        value, at = value + text[at : end + 1], end + 2
+                        continue
+                    value += text[at:] + line[len(line.rstrip("\r\n")) :]
+                    line = next(lines, None)
+                    if line is None:
+                        break
+                    text, at = line.rstrip("\r\n"), 0
+                value, at = (value + text[at:end], end + 1) if end >= 0 else (value, len(text))
+            cut = text.find(sep, at)
+            fields.append(value + (text[at:cut] if cut >= 0 else text[at:]))
+            at = cut + len(sep) if cut >= 0 else -1
+        yield fields
 
 
 def iter_records(text: str, sep: str) -> Iterator[list[str]]:
     """Yield the non-blank records of ``text`` (double-quote quoting, quoted line breaks kept)."""
-    if len(sep) > 1:  # the reader takes one character only
-        text, sep = text.replace("\x1f", " ").replace(sep, "\x1f"), "\x1f"
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"',
-                        doublequote=True, strict=False)
-    for row in reader:
-        if row:
-            yield row
+    return filter(None, record_reader(io.StringIO(text, newline=""), sep))
 
 
 def parse_block(data: bytes, sep_override: str | None = None) -> tuple[str, str, list[str], Iterator[list[str]]]:

@@ -1,8 +1,8 @@
 """Read a folder of extract files into the shape of the ``extract_files`` table.
 
 The command-line use case: one folder is one batch.  Spark's ``binaryFile``
-source lists the folder and reads each file's bytes into one row (in the
-task that reads it); names, sizes and modification times come with it.
+source lists the folder; names, sizes and modification times come with it.  No
+bytes are read: :mod:`tabweld.sources.pieces` opens the files at their ``path``.
 Every file counts as selected.  ``path`` from this source is not
 URL-encoded, so the file name is its last segment as is.
 """
@@ -35,5 +35,5 @@ def read_extract_folder(spark: SparkSession, path: str, batch_id: int | None = N
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.lit(True).alias("selected"),
-        F.col("content"),
+        "path",
     )

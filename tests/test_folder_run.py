@@ -10,8 +10,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from tabweld.plans.folder_run import consolidate_folder
-from tabweld.plans.run import ConsolidationRun
+from tabweld.plans.folder_run import FolderRun, consolidate_folder
 from tabweld.sources.folder import read_extract_folder
 from tabweld.sources.tables import read_table
 
@@ -56,7 +55,7 @@ def _dicts(spark, data_dir):
 
 def test_csv_folder(spark, data_dir):
     dictionaries, terms = _dicts(spark, data_dir)
-    run = ConsolidationRun(spark, read_extract_folder(spark, _csv_folder(), batch_id=1), dictionaries, terms)
+    run = FolderRun(spark, read_extract_folder(spark, _csv_folder(), batch_id=1), dictionaries, terms)
     cat = {r.origin: r for r in run.blocks.collect()}
     assert "i.zip" not in cat
     assert (cat["a.csv"].sep, cat["a.csv"].encoding, cat["a.csv"].header) == (";", "UTF-8", ["Id", "Nombre"])

@@ -21,6 +21,7 @@ from tabweld.operators import mapping as M
 from tabweld.operators import queue as Q
 from tabweld.operators import run_reports as R
 from tabweld.operators import runlog as G
+from tabweld.operators import uploads as U
 from tabweld.plans.by_report import ReportRun
 from tabweld.plans.run import ConsolidationRun, percapita_batch_dict
 from tabweld.sources import sinks
@@ -182,6 +183,14 @@ def frequent_extras_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.frequent_extras_approx(_run(spark, base_dir))
 
 
+def rejected_blocks_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.rejected_blocks_report(_run(spark, base_dir))
+
+
+def skipped_upload_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.skipped_upload_losses(_run(spark, base_dir))
+
+
 # -- consolidation -------------------------------------------------------------------
 
 
@@ -420,6 +429,11 @@ def typed_attendances(spark: SparkSession, base_dir: str, out_dir: str | None =
     return typed.select("batch_id", "_archivo_origen", "record_no", "hosp_code", "id_atencion", "rut", "born", "attended", "age", "problems")
 
 
+def schema_drift_between_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that appear or vanish from one upload of a report to the next."""
+    return U.schema_drift_between_uploads(_report_run(spark, base_dir))
+
+
 def request_outcome_vs_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare the rows that each request's newest log reports with the rows its consolidation gives."""
     requests, asked, options, run = _requests(spark, base_dir)

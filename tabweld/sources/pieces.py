@@ -25,11 +25,11 @@ from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweld.sources import extracts as X
+from tabweld.sources.stores import open_input
 from tabweld.sources.tables import materialize
 
 PIECE_BYTES = 64 << 20
@@ -45,16 +45,6 @@ BLOCK = (
 RECORD = "batch_id long, file_id long, file_name string, origin string, header_key string, record_no long, fields array<string>"
 
 
-def open_input(path: str) -> BinaryIO:
-    """Open a file of any store that Arrow knows; ``path`` is not URL-encoded."""
-    scheme, found, rest = path.partition("://")
-    if not found:
-        return fs.LocalFileSystem().open_input_file(path.removeprefix("file:"))
-    host, slash, inner = rest.partition("/")
-    store, base = fs.FileSystem.from_uri(f"{scheme}://{host}/")
-    return store.open_input_file(f"{base.rstrip('/')}{slash}{inner}")
-
-
 @contextmanager
 def _opened(piece: dict) -> Iterator[BinaryIO]:
     """The bytes of a piece's file or archive member as a stream, without a byte-order mark."""

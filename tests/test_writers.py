@@ -74,6 +74,27 @@ def test_cells_and_column_names_survive(spark, monkeypatch):
         assert counts == {7: 402, 8: 1}
 
 
+def test_many_tables_take_one_job_and_failed_ones_leave_nothing(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "PART_RECORDS", 3)
+    out = tempfile.mkdtemp(prefix="tw-tables-")
+    files = {(b, "a.csv"): f"C{b % 7};D{b}\n".encode() + b"".join(b"%d;%d\n" % (b, i) for i in range(b % 9 + 1)) for b in range(60)}
+    run = run_of(spark, files)
+    _ = run.saved_wide, run.batch_cols
+    sinks.write_parquet(run, out)
+    for b in (0, 8, 59):
+        table = spark.read.parquet(f"{out}/batch_id={b}")
+        assert table.columns == ["_archivo_origen", f"C{b % 7}", f"D{b}"]
+        assert sorted(r[2] for r in table.collect()) == [str(i) for i in range(b % 9 + 1)]
+    assert len([f for f in os.listdir(f"{out}/batch_id=8") if f.endswith(".parquet")]) == 3
+    assert sorted(os.listdir(out)) == sorted(f"batch_id={b}" for b in range(60))
+
+    broken = F.when(F.col("batch_id") == 30, F.raise_error(F.lit("lost"))).otherwise(F.col("origin"))
+    run.saved_wide = run.saved_wide.withColumn("origin", broken.cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        sinks.write_parquet(run, f"{out}/again")
+    assert not os.path.exists(f"{out}/again") or os.listdir(f"{out}/again") == []
+
+
 def test_second_run_replaces_everything(spark):
     out = tempfile.mkdtemp(prefix="tw-rerun-")
     full = {(1, "a.csv"): b"codigo;Extra\n1;2\n", (1, "bad.csv"): b"foo;bar\n1;2\n", (2, "b.csv"): b"Codigo;Fecha\n5;6\n"}

@@ -418,6 +418,11 @@ def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.monthly_activity(V.master_table(run.dictionary_fields()), _order_terms(run))
 
 
+def missing_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months for which a centre has sent no records of a report."""
+    return V.missing_deliveries(monthly_activity(spark, base_dir), _files(spark, base_dir))
+
+
 def typed_attendances(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attendance records with typed values; those with problems are also stored with their original text."""
     run, dictionary = _report_run(spark, base_dir), "rm_atenciones_a01"

@@ -108,3 +108,19 @@ def test_draft_dictionary(spark):
     )
     got = sorted((r.pos, r.term, r.norm, r.n_blocks, round(r.share, 3)) for r in R.draft_dictionary(blocks).collect())
     assert got == [(0, "Fecha", "fecha", 3, 1.0), (1, "Código", "codigo", 1, 0.333), (2, "Zeta", "zeta", 1, 0.333)]
+
+
+def test_missing_deliveries(spark):
+    def month(n: int) -> date:
+        return date(2024 + (n - 1) // 12, (n - 1) % 12 + 1, 1)
+
+    # Months count from January 2024; uploads run from month 13 to month 18.
+    sent = {("a", "x"): [13, 16], ("a", "y"): [18], ("a", "old"): [2, 15, 30], ("b", "x"): [13, 14], ("b", "new"): [20]}
+    rows = [(d, c, month(m)) for (d, c), own in sent.items() for m in own] + [("a", None, month(14)), ("a", "z", None)]
+    activity = spark.createDataFrame(rows, "dict_id string, centre string, month date")
+    files = spark.createDataFrame([(datetime(2025, 1, 9),), (datetime(2025, 6, 30, 23, 59),)], "uploaded_at timestamp")
+    want = [("a", "x", 14, 13, 2), ("a", "x", 15, 13, 2), ("a", "x", 17, 16, 2), ("a", "x", 18, 16, 2)]
+    want += [("a", "old", m, 2, 2) for m in (13, 14)] + [("a", "old", m, 15, 3) for m in (16, 17, 18)] + [("b", "x", m, 14, 4) for m in (15, 16, 17, 18)]
+    got = V.missing_deliveries(activity, files).collect()
+    assert sorted(map(tuple, got)) == sorted((d, c, month(m), month(last), n) for d, c, m, last, n in want)
+    assert V.missing_deliveries(activity.limit(0), files.limit(0)).count() == 0

@@ -10,6 +10,10 @@ of tables, keyed by hashes of word sequences, and only the test ends a context.
 In logarithms, a word's chance is a sum with one part for each sequence that
 ends at the word or just before it, so scoring looks up sequences one by one.
 The most frequent ones travel to all tasks, the others are found by a join.
+
+Most word sequences occur once and teach nothing.  So each length is counted in
+two passes: the first sends three bytes for each sequence to learn which occur
+again, the second sends and counts only those.
 """
 
 from __future__ import annotations
@@ -21,18 +25,21 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweld.llm.shingles import hashed_words, mix
 from tabweld.session import ship_package
-from tabweld.sources.tables import materialize
+from tabweld.sources.tables import materialize, remove_made
 
 LEAST = 2  # times that a context, and a next word after it, must occur: one occurrence shows no habit
 DISCOUNT = 0.5
 CHUNK = 1 << 21
 SENT = 1 << 20  # sequences that travel to every task; the others are joined
 MOST_FILTER_WORDS = 1 << 21
+BUCKET_BITS = 12  # leading bits of a code that say where its fingerprint goes
+MOST_REPEAT_BITS = 29  # power of two of the bits that tell repeated sequences, 64 MB at most
 END = np.uint64(1)  # the token that closes a text
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,8 +127,81 @@ def may_hold(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[codes >> np.uint64(65 - len(bits).bit_length())] >> (codes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _summed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+def fingerprints(codes: np.ndarray) -> pa.RecordBatch:
+    """The first 36 bits of all codes by ``bucket``; what occurs more than twice stands there twice."""
+    codes = np.sort(codes)
+    codes = codes[np.append(np.ones(min(2, len(codes)), bool), codes[2:] != codes[:-2])]
+    buckets, first = np.unique(codes >> np.uint64(64 - BUCKET_BITS), return_index=True)
+    ends = 3 * np.append(first, len(codes)).astype(np.int32)
+    low = (codes >> np.uint64(28)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3]
+    packed = pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(ends), pa.py_buffer(low.tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), packed], names=["bucket", "low"])
+
+
+def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    """The 36-bit fingerprints in rows that :func:`fingerprints` made."""
+    low = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, 3)
+    sizes = pc.binary_length(batch.column(1)).to_numpy() // 3
+    value = np.zeros((len(low), 8), np.uint8)
+    value[:, :3] = low
+    return value.view("<u8").ravel() | np.repeat(batch.column(0).to_numpy().astype(np.uint64), sizes) << np.uint64(24)
+
+
+def repeat_filter(texts: DataFrame, codes, total: int) -> np.ndarray:
+    """Bytes whose bits are set for every code that occurs twice in ``texts``, and for few others.
+
+    There are about eight bits for each of ``total`` tokens, up to a bound; the
+    filter only saves work, exact counts decide.
+    """
+    size = min(MOST_REPEAT_BITS, max(BUCKET_BITS + 3, (8 * total).bit_length()))
+    width = size - BUCKET_BITS
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _chunks(batches, lambda ids, first: codes(ids, first)[:1]):
+            yield fingerprints(found[0])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = np.empty(0, np.uint64)
+        for batch in batches:
+            held = np.sort(np.append(before, unpacked(batch)))
+            before = held[held >> np.uint64(24) == held[-1:] >> np.uint64(24)]  # its bucket may go on in the next batch
+            again = held[1:][held[1:] == held[:-1]] >> np.uint64(36 - size)
+            buckets, own = np.unique(again >> np.uint64(width), return_inverse=True)
+            bits = np.zeros((len(buckets), 1 << width), bool)
+            bits[own, again & np.uint64((1 << width) - 1)] = True
+            rows = [row.tobytes() for row in np.packbits(bits, axis=1, bitorder="little")]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.array(rows, pa.binary())], names=["bucket", "bits"])
+
+    schema = "bucket int, {} binary"
+    sent = texts.select("text").mapInArrow(send, schema.format("low"))
+    dealt = sent.repartition("bucket").sortWithinPartitions("bucket")
+    found = dealt.mapInArrow(compare, schema.format("bits")).toArrow()
+    bits = np.zeros((1 << BUCKET_BITS, 1 << width - 3), np.uint8)
+    for bucket, row in zip(found["bucket"].to_pylist(), found["bits"], strict=True):
+        bits[bucket] |= np.frombuffer(row.as_buffer(), np.uint8)
+    return bits.ravel()
+
+
+def may_repeat(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    at = codes >> np.uint64(65 - (8 * len(bits)).bit_length())
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], codes) -> Iterator[list[np.ndarray]]:
+    """What ``codes`` gives for texts, joined to chunks of bounded size."""
+    parts, size = [], 0
+    for batch in batches:
+        for ids, first in tokens(batch.column(0)):
+            parts.append(codes(ids, first))
+            size += len(parts[-1][0])
+            if size >= CHUNK:
+                yield [np.concatenate(c) for c in zip(*parts, strict=True)]
+                parts, size = [], 0
+    if size:
+        yield [np.concatenate(c) for c in zip(*parts, strict=True)]
+
+
+def _summed(columns: list[np.ndarray]) -> pa.RecordBatch:
     _, at, counts = np.unique(columns[0], return_index=True, return_counts=True)
     values = [pa.array(c[at].view(np.int64)) for c in columns]
     return pa.RecordBatch.from_arrays([*values, pa.array(counts)], names=["code", "context", "shorter"][: len(values)] + ["n"])
@@ -131,16 +211,8 @@ def _counted(texts: DataFrame, codes, names: list[str]) -> DataFrame:
     """Total counts of what ``codes`` gives for batches of texts; the first column decides the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            for ids, first in tokens(batch.column(0)):
-                parts.append(codes(ids, first))
-                size += len(parts[-1][0])
-                if size >= CHUNK:
-                    yield _summed(parts)
-                    parts, size = [], 0
-        if size:
-            yield _summed(parts)
+        for found in _chunks(batches, codes):
+            yield _summed(found)
 
     schema = ", ".join(f"{c} long" for c in [*names, "n"])
     return texts.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
@@ -172,9 +244,18 @@ def grow(texts: DataFrame, model: Model) -> bool:
         # A context's own row must differ from that of the same words as an entry.
         return np.append(~alone, whole[at]), np.append(alone, same[at - 1]), np.append(np.zeros_like(alone), same[at])
 
-    counted = _counted(texts, longer, ["code", "context", "shorter"]).where(F.col("n") >= LEAST)
-    counted = materialize(spark, counted)
+    again = spark.sparkContext.broadcast(repeat_filter(texts, longer, model.total))
+
+    def repeated(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        found = longer(ids, first)
+        at = np.flatnonzero(may_repeat(again.value, found[0]))
+        return tuple(c[at] for c in found)
+
+    made: list[str] = []
+    counted = _counted(texts, repeated, ["code", "context", "shorter"]).where(F.col("n") >= LEAST)
+    counted = materialize(spark, counted, made)
     shared.destroy()
+    again.destroy()
     sizes = counted.where("shorter = 0").select("context", F.col("n").alias("size"))
     before = shorter.select(F.col("code").alias("shorter"), F.col("chance").alias("before"))
     entries = counted.where("shorter <> 0").join(before, "shorter").drop("shorter")
@@ -183,7 +264,7 @@ def grow(texts: DataFrame, model: Model) -> bool:
     rest = 1 - (F.col("told") - DISCOUNT * F.col("words")) / F.col("size")
     mixed = entries.join(told.join(sizes, "context").withColumn("rest", rest), "context")
     mixed = mixed.withColumn("chance", (F.col("n") - DISCOUNT) / F.col("size") + F.col("rest") * F.col("before"))
-    mixed = materialize(spark, mixed)
+    mixed = materialize(spark, mixed, made)
 
     # All other next words get the share that is left of what the suffix gives them.
     gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("before"))) + (F.col("size") - F.col("told")) * F.log("rest")
@@ -191,10 +272,12 @@ def grow(texts: DataFrame, model: Model) -> bool:
     kept = judged.where(F.col("gain") > F.col("words") * F.log("size") / 2)
     contexts = materialize(spark, kept.select(F.col("context").alias("code"), F.col("size").alias("n"), "rest"))
     if contexts.isEmpty():
+        remove_made(spark, made)
         return False
     own = mixed.join(contexts.select(F.col("code").alias("context")), "context", "left_semi")
     more = F.log10(F.col("chance") / F.col("before") / F.col("rest"))
     model.orders.append(Order(contexts, materialize(spark, own.select("code", "context", "n", "chance", more.alias("more")))))
+    remove_made(spark, made)
     return True
 
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,79 @@ def test_without_training_texts(spark):
     got = suffix_tree_lm.score(docs, F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(2, 0, 0), (3, 0, 0)]
     assert suffix_tree_lm.score(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_codes_are_found_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "CHUNK", 500)
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(4000)}" for _ in range(100)) for _ in range(60)]
+    seen = Counter(w for t in texts for w in t.split())
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    bits = suffix_tree_lm.repeat_filter(docs, lambda ids, first: (ids,), 6060)
+
+    def told(words):
+        ids, _ = next(suffix_tree_lm.tokens(pa.array([" ".join(words)])))
+        return suffix_tree_lm.may_repeat(bits, ids[:-1])
+
+    assert told([w for w, n in seen.items() if n > 1]).all()
+    assert told([w for w, n in seen.items() if n == 1]).mean() < 0.15
+
+
+def _plain_score(training: list[list[str]], text: list[str]) -> float:
+    """The same tree by plain counting, with words for codes."""
+    least, discount = suffix_tree_lm.LEAST, suffix_tree_lm.DISCOUNT
+    seen = Counter(w for t in training for w in t)
+    below = sum(seen.values()) + 0.5 * (len(seen) + 1)
+    chance = {(w,): (n + 0.5) / below for w, n in seen.items()}
+    known = {k: c for k, c in chance.items() if seen[k[0]] >= least}
+    more, kept, length = {}, {()}, 0
+    while kept:
+        length += 1
+        sizes, pairs = Counter(), Counter()
+        for t in training:
+            for i in range(length, len(t)):
+                context = tuple(t[i - length : i])
+                if context[1:] in kept:
+                    sizes[context] += 1
+                    pairs[context, t[i]] += 1
+        own = {}
+        for (context, word), n in pairs.items():
+            if n >= least and (*context[1:], word) in known:
+                own.setdefault(context, {})[word] = n
+        kept, longer = set(), {}
+        for context, after in own.items():
+            size, told = sizes[context], sum(after.values())
+            rest = 1 - (told - discount * len(after)) / size
+            mixed = {w: (n - discount) / size + rest * known[(*context[1:], w)] for w, n in after.items()}
+            gain = sum(n * math.log(mixed[w] / known[(*context[1:], w)]) for w, n in after.items()) + (size - told) * math.log(rest)
+            if gain > len(after) * math.log(size) / 2:
+                kept.add(context)
+                more[context] = (rest, mixed)
+                longer |= {(*context, w): c for w, c in mixed.items()}
+        known = longer
+
+    def predicted(context: tuple, word: str) -> float:
+        if not context:
+            return chance.get((word,), 0.5 / below)
+        if context not in more:
+            return predicted(context[1:], word)
+        rest, mixed = more[context]
+        return mixed.get(word) or rest * predicted(context[1:], word)
+
+    deepest = max(map(len, more), default=0)
+    return sum(math.log10(predicted(tuple(text[max(0, i - deepest) : i]), w)) for i, w in enumerate(text))
+
+
+def test_scores_equal_a_plain_tree(spark):
+    rng, texts = random.Random(11), []
+    for _ in range(250):
+        text = ["a", "b"]
+        while len(text) < 40:
+            usual = "abcdefgh"[(ord(text[-1]) * 3 + ord(text[-2])) % 8]
+            text.append(usual if rng.random() < 0.7 else rng.choice("abcdefghijkl"))
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree_lm.score(docs, F.col("doc_id") % 5 != 1).collect()}
+    closed = [[*t, ""] for t in texts]
+    training = [t for i, t in enumerate(closed) if i % 5 != 1]
+    assert [got[i] for i in range(40)] == pytest.approx([_plain_score(training, closed[i]) for i in range(40)], abs=1e-6)

@@ -423,11 +423,23 @@ def missing_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.missing_deliveries(monthly_activity(spark, base_dir), _files(spark, base_dir))
 
 
+def care_by_profession(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Appointments per centre, profession, month, age group and sex, with the patient's data from attendances."""
+    run = _report_run(spark, base_dir)
+    return V.care_by_profession(materialize(spark, V.master_table(run.dictionary_fields())), _order_terms(run))
+
+
+def patient_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patients with all numbers under which centres know them."""
+    run = _report_run(spark, base_dir)
+    return V.patient_index(V.master_table(run.dictionary_fields()), _order_terms(run))
+
+
 def typed_attendances(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attendance records with typed values; those with problems are also stored with their original text."""
-    run, dictionary = _report_run(spark, base_dir), "rm_atenciones_a01"
-    terms = _order_terms(run).filter(F.col("dict_id") == dictionary).first()
-    records = run.dictionary_fields().filter(F.col("dict_id") == dictionary)
+    run = _report_run(spark, base_dir)
+    terms = _order_terms(run).filter(F.col("dict_id") == V.ATTENDANCES).first()
+    records = run.dictionary_fields().filter(F.col("dict_id") == V.ATTENDANCES)
     typed = materialize(spark, V.typed_attendances(records, terms["terms"] if terms else []))
     target = out_dir or scratch_dir(spark, "attendances")
     typed.filter(F.size("problems") > 0).write.mode("overwrite").parquet(f"{target}/problems")

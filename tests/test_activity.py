@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -124,3 +125,61 @@ def test_missing_deliveries(spark):
     got = V.missing_deliveries(activity, files).collect()
     assert sorted(map(tuple, got)) == sorted((d, c, month(m), month(last), n) for d, c, m, last, n in want)
     assert V.missing_deliveries(activity.limit(0), files.limit(0)).count() == 0
+
+
+SEEN = ["HOSP_Code", "NumeroEpisodio", "IDPaciente", "RutPaciente", "FechaNacimiento", "SexoPaciente", "FechaAtencion"]
+ASKED = ["HOSP_Code", "TipoProfesionalAten", "NroEpisodio"]
+
+
+def master_rows(spark, seen: list[list], asked: list[list]):
+    """Made-up records of both reports, and the columns they stand for."""
+    rows = [(V.ATTENDANCES, r) for r in seen] + [(V.APPOINTMENTS, r) for r in asked]
+    terms = spark.createDataFrame([(V.ATTENDANCES, SEEN), (V.APPOINTMENTS, ASKED)], "dict_id string, terms array<string>")
+    return spark.createDataFrame(rows, "dict_id string, fields array<string>"), terms
+
+
+def test_care_by_profession(spark):
+    seen = [
+        ["H", "1", "7", None, "2000-05-02", "f", "2025-05-01"], ["H", " 1", "7", None, "1990-01-01", "M", "02/05/2025"],  # the earlier one counts
+        ["H", "2", "8", None, "NULL", "nan", "unknown"], ["H", "2", "8", None, None, "m ", None], ["H", None, "9", None, None, "F", "2025-01-01"],
+        ["K", "3", "1", None, "2025-06-01", "F", "2025-05-30"],
+    ]
+    asked = [
+        ["H", "Nurse", "1"], ["H ", "Nurse", "1 "], ["H", "Doctor", "1"], ["H", "Nurse", "2"], ["H", "Nurse", None], ["h", "Nurse", "1"],
+        [None, "Nurse", "1"], ["K", "", "3"],
+    ]
+    got = {tuple(r) for r in V.care_by_profession(*master_rows(spark, seen, asked)).collect()}
+    may = date(2025, 5, 1)
+    assert got == {
+        ("H", "Nurse", may, 20, "F", 2, 2), ("H", "Doctor", may, 20, "F", 1, 1), ("H", "Nurse", None, None, "M", 1, 1),
+        ("H", "Nurse", None, None, None, 1, 0), ("h", "Nurse", None, None, None, 1, 0), (None, "Nurse", None, None, None, 1, 0),
+        ("K", None, may, None, "F", 1, 1),
+    }
+
+
+def test_patient_index(spark):
+    """Compared with merging made-up records one by one; "H/0" is a number that one centre gave to many."""
+    rng = random.Random(8)
+    seen = [["H", None, "0", f"{n}-1", None, None, f"2025-01-{n % 28 + 1:02}"] for n in range(40)]
+    for _ in range(250):
+        rut = rng.choice([None, "bad", "nan", f" {rng.randrange(100, 400)}-k"])
+        seen.append([rng.choice(["A", "B ", None, "nan"]), None, rng.choice(["none", "", f"p{rng.randrange(150)}"]), rut, None, None, rng.choice(["x", f"2024-{rng.randrange(1, 13):02}-05"])])
+    patients: list[list] = []
+    for hosp, _, own, rut, *_, day in seen:
+        hosp, rut = (hosp or "").strip(), (rut or "").strip().upper()
+        names = {("r", rut)} if "-" in rut else set()
+        if hosp not in ("", "nan") and any(c.isdigit() for c in own):
+            names.add(("l", f"{hosp}/{own}"))
+        if not names:
+            continue
+        known = [p for p in patients if p[0] & names]
+        patients = [p for p in patients if not p[0] & names]
+        days = [date.fromisoformat(day)] if day != "x" else []
+        patients.append([names.union(*[p[0] for p in known]), 1 + sum(p[1] for p in known), sum([p[2] for p in known], days)])
+    wanted = sorted(
+        (sorted(n for k, n in names if k == "r"), sorted(n for k, n in names if k == "l"), count, str(min(days, default=None)), str(max(days, default=None)), sum(k == "r" for k, _ in names) > 1)
+        for names, count, days in patients
+    )
+    got = V.patient_index(*master_rows(spark, seen, [])).collect()
+    assert sorted((r.ruts, r.local_ids, r.n_records, str(r.first_attended), str(r.last_attended), r.conflict) for r in got) == wanted
+    assert V.patient_index(*master_rows(spark, [], [["H", "Nurse", "1"]])).count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 from tabweld.operators import dictionary as D
 from tabweld.operators import loadtest as L
@@ -143,3 +145,15 @@ def test_remove_made_only_touches_its_own_folders(spark):
     remove_made(spark, paths)
     assert not os.path.exists(made[0].replace("file:", ""))
     assert os.path.isdir(outside)
+
+
+def test_percentiles_of_large_groups(spark):
+    """One group holds most rows, one repeats a single value, one has no key and negative values."""
+    rng = random.Random(5)
+    groups = {"a": [int(rng.lognormvariate(7, 2)) for _ in range(6000)], "b": [4096] * 500, None: [rng.randrange(-5000, 5000) for _ in range(301)], "c": [3], "d": []}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("d", None), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    percents = {"p0": 0.0, "p50": 50.0, "p95": 95.0, "p100": 100.0}
+    got = {r.g: tuple(r)[1:] for r in L.index_percentiles(df, ["g"], "v", percents).collect()}
+    wanted = {g: tuple(sorted(v)[min(math.floor(p / 100 * len(v)), len(v) - 1)] for p in percents.values()) for g, v in groups.items() if v}
+    assert got == wanted

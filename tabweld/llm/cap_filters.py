@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweld.llm.components import connected_components, pair_tasks
+from tabweld.llm.components import pair_tasks
 from tabweld.llm.vectors import rotation, to_matrix, usable
+from tabweld.operators.components import connected_components
 from tabweld.session import ship_package
 from tabweld.sources.tables import materialize
 

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabweld.llm.arrow import with_batch_columns
-from tabweld.llm.components import connected_components, pair_tasks
+from tabweld.llm.components import pair_tasks
 from tabweld.llm.shingles import mix, shingle_sets
+from tabweld.operators.components import connected_components
 from tabweld.sources.tables import materialize
 
 MINIMA = 128

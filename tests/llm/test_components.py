@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import random
 
-from tabweld.llm.components import connected_components, pair_tasks
+from tabweld.llm.components import pair_tasks
+from tabweld.operators.components import connected_components
 
 
 def test_components_of_a_random_graph(spark):

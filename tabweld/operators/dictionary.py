@@ -9,7 +9,7 @@ file names; requests name one explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweld.functions.names import norm_name, search_norm_udf
@@ -265,26 +265,26 @@ def search_score(q: Column, n: Column) -> Column:
 def dictionary_search(searches: DataFrame, dictionaries: DataFrame, top: int = 10) -> DataFrame:
     """Top catalogue names per typed search: implemented first, score desc, name asc.
 
-    Each search is paired with the catalogue names of its type (a fixed,
-    broadcast table of about a hundred rows); ranking is a per-search window
-    over at most that many candidates.
+    Users type the same few texts over and over, so every distinct text is
+    scored once against the catalogue names of its type (a fixed, broadcast
+    table of about a hundred rows) and its short list is joined back.
     """
     catalogue = dictionaries.select(
         F.col("tipo").alias("_tipo"), "nombre", "implemented", search_norm_udf("nombre").alias("_n")
     )
-    queries = searches.filter(F.col("query").isNotNull()).select(
-        "search_id", "tipo", search_norm_udf("query").alias("_q")
+    typed = searches.filter(F.col("query").isNotNull()).select("search_id", "tipo", "query")
+    queries = typed.select("tipo", "query").distinct().withColumn("_q", search_norm_udf("query"))
+    scored = queries.join(F.broadcast(catalogue), F.col("tipo") == F.col("_tipo")).withColumn(
+        "score", search_score(F.col("_q"), F.col("_n"))
     )
-    rank_w = Window.partitionBy("search_id").orderBy(
-        F.col("implemented").desc(), F.col("score").desc(), F.col("nombre").asc()
+    order = F.struct((~F.col("implemented")).alias("later"), (-F.col("score")).alias("less"), "nombre", "implemented", "score")
+    found = scored.filter(F.col("score") > 0).groupBy("tipo", "query").agg(
+        F.slice(F.array_sort(F.collect_list(order)), 1, top).alias("names")
     )
     return (
-        queries.join(F.broadcast(catalogue), F.col("tipo") == F.col("_tipo"))
-        .withColumn("score", search_score(F.col("_q"), F.col("_n")))
-        .filter(F.col("score") > 0)
-        .withColumn("rank", F.row_number().over(rank_w).cast("int"))
-        .filter(F.col("rank") <= top)
-        .select("search_id", "rank", "nombre", "score", "implemented")
+        typed.join(found, ["tipo", "query"])
+        .select("search_id", F.posexplode("names").alias("place", "hit"))
+        .select("search_id", (F.col("place") + 1).alias("rank"), "hit.nombre", "hit.score", "hit.implemented")
     )
 
 

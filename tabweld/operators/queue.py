@@ -16,6 +16,7 @@ from tabweld.sources.tables import materialize
 RUN_LIMIT_S = 300.0
 WAIT_LIMIT_S = 900.0
 # Concurrency limits per output format ('all' = any format).
+SPAN_SECONDS = 600
 CONCURRENCY_LIMITS = {"csv": 8, "xlsx": 4, "all": 8}
 
 
@@ -53,9 +54,10 @@ def queue_timeouts(jobs: DataFrame) -> DataFrame:
 def queue_concurrency_peak(jobs: DataFrame) -> DataFrame:
     """Peak simultaneous runs per UTC day (of run start) and format, against the limits.
 
-    A sweep over start (+1) and end (-1) events: on equal instants ends come
-    first because runs occupy ``[processed_on, finished_on)``.  The running
-    sum is a window per (day, format), whose size is one day's requests.
+    A sweep over start (+1) and end (-1) events; those of one instant count
+    together because runs occupy ``[processed_on, finished_on)``.  Each short span
+    of time is swept by itself.  Its peak then adds to what the spans before it left
+    running, so no task sees all requests of a day.
     """
     runs = jobs.filter(
         F.col("processed_on").isNotNull()
@@ -77,11 +79,15 @@ def queue_concurrency_peak(jobs: DataFrame) -> DataFrame:
             )
         ).alias("e"),
     ).select("day", "fmt", "e.t", "e.delta")
-    sweep = Window.partitionBy("day", "fmt").orderBy("t", "delta").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    instants = events.groupBy("day", "fmt", "t").agg(F.sum("delta").alias("delta"))
+    instants = instants.withColumn("span", F.floor(F.unix_seconds("t") / SPAN_SECONDS))
+    inside = F.sum("delta").over(Window.partitionBy("day", "fmt", "span").orderBy("t"))
+    spans = instants.withColumn("running", inside).groupBy("day", "fmt", "span").agg(
+        F.sum("delta").alias("change"), F.max("running").alias("top")
     )
+    before = F.sum("change").over(Window.partitionBy("day", "fmt").orderBy("span")) - F.col("change")
     peaks = (
-        events.withColumn("running", F.sum("delta").over(sweep))
+        spans.withColumn("running", before + F.col("top"))
         .groupBy("day", "fmt")
         .agg(F.max("running").cast("int").alias("peak"))
     )

@@ -498,13 +498,19 @@ def duplicate_records_in_batch(run) -> DataFrame:
 
 
 def column_fill_rates(run) -> DataFrame:
-    good = usable(trim_ws(F.col("value")))
-    return (
-        run.long()
-        .groupBy("batch_id", "column_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(good).alias("usable"))
-        .withColumn("fill_rate", F.col("usable") / F.col("n"))
-    )
+    """How many values of each output column are usable.
+
+    Records that lack the same values are counted together first, so the
+    shuffle carries a few patterns per batch and not every cell.
+    """
+    filled = F.transform("values", lambda v: usable(trim_ws(v)))
+    patterns = run.wide().select("batch_id", filled.alias("filled")).groupBy("batch_id", "filled").agg(F.count("*").alias("n"))
+    cells = F.inline(F.arrays_zip(F.col("columns").alias("column_name"), F.col("filled").alias("good")))
+    counted = patterns.join(run.value_columns(), "batch_id").select("batch_id", "n", cells)
+    totals = counted.groupBy("batch_id", "column_name").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("usable")
+    )
+    return totals.withColumn("fill_rate", F.col("usable") / F.col("n"))
 
 
 def records_per_centre(run) -> DataFrame:

@@ -188,13 +188,16 @@ class ConsolidationRun:
         schema = "file_name string, origin string, record_no bigint, values array<string>, batch_id bigint"
         return self.spark.read.schema(schema).parquet(path)
 
-    def saved_long(self) -> DataFrame:
-        """The long form read from the saved wide records, without parsing again."""
-        names = self.batch_cols.filter(F.col("column_name") != LINEAGE).groupBy("batch_id").agg(
+    def value_columns(self) -> DataFrame:
+        """``columns`` of each batch, the names of the wide records' values."""
+        return self.batch_cols.filter(F.col("column_name") != LINEAGE).groupBy("batch_id").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"]).alias("columns")
         )
+
+    def saved_long(self) -> DataFrame:
+        """The long form read from the saved wide records, without parsing again."""
         cells = F.arrays_zip(F.col("columns").alias("column_name"), F.col("values").alias("value"))
-        joined = self.saved_wide.join(names, "batch_id")
+        joined = self.saved_wide.join(self.value_columns(), "batch_id")
         return joined.select("batch_id", F.col("origin").alias(LINEAGE), "record_no", F.inline(cells))
 
     def accepted_blocks(self) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 from tabweld.llm.components import pair_tasks
+from tabweld.operators import components
 from tabweld.operators.components import connected_components
 
 
@@ -39,3 +40,16 @@ def test_every_two_members_meet_once(spark):
     wanted = [(a, b) for g, a in rows for h, b in rows if g == h and a < b]
     assert sorted(met) == sorted(wanted)
     assert max(len(own) for own in by_task.values()) < 40
+
+
+def test_edges_are_never_broadcast(spark, monkeypatch):
+    plans, save = [], components.materialize
+
+    def record(session, df, made=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(session, df, made)
+
+    monkeypatch.setattr(components, "materialize", record)
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")).collect()
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not [p for p in plans if "Broadcast" in p]

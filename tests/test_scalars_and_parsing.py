@@ -108,3 +108,23 @@ def test_containers():
     assert open_container("k.zip", b"\x00\x01garbage")[0][1] == "corrupt"
     assert open_container("t.zip", buf.getvalue()[:40])[0][1] == "corrupt"
     assert open_container("g.zip", gzip.compress(csv_bytes)[:12])[0][1] == "corrupt"
+
+
+def test_parsing_holds_one_file_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tabweld.sources import extracts
+
+    text = "a;b;c\n" + "12345;;x\n" * 60_000
+    files = pa.RecordBatch.from_pylist([{"batch_id": 1, "file_id": i, "file_name": f"{i}.csv", "content": text.encode()} for i in range(12)])
+    tracemalloc.start()
+    n = 0
+    for batch in extracts._record_batches(iter([files])):
+        assert batch.column("fields")[0].as_py() == ["12345", None, "x"]
+        n += batch.num_rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 12 * 60_000
+    assert peak < 5 * len(text)

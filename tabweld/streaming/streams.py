@@ -161,7 +161,8 @@ def consolidate_landing(
     the same folders, (2) takes every batch it touches, (3) recomputes those
     batches from all their files and blocks seen so far (files are parsed
     once for the catalogue; records of a touched batch are read again) and
-    (4) replaces all that ``long/`` and ``metadata/`` hold of them.
+    (4) replaces all that ``records/``, ``columns/`` (the names of the records' values)
+    and ``metadata/`` hold of them.
 
     Both histories are divided by a hash of the batch, so a micro-batch reads
     only the divisions that it touches.  A file delivered twice counts once;
@@ -201,8 +202,11 @@ def consolidate_landing(
         files = seen.join(first, ["file_id", "epoch", "row_id"], "left_semi").select(*files_schema.fieldNames())
         blocks = history("catalogue").drop("epoch", "division").dropDuplicates(["file_id", "origin"])
         run = ConsolidationRun(session, files, dictionaries, terms, catalogue=blocks)
-        replace_batches(run.long(), f"{out_dir}/long", touched)
-        replace_batches(R.run_metadata(run), f"{out_dir}/metadata", touched)
+        # Metadata and table both come from the saved records, so they are parsed once.
+        records = run.saved_wide.select("batch_id", F.col("origin").alias(LINEAGE), "record_no", "values")
+        replace_batches(records, f"{out_dir}/records", touched)
+        replace_batches(run.value_columns().repartition("batch_id"), f"{out_dir}/columns", touched)
+        replace_batches(R.run_metadata(run).repartition("batch_id"), f"{out_dir}/metadata", touched)
         run.release()
 
     writer = (
@@ -215,7 +219,6 @@ def consolidate_landing(
 
 def read_consolidated(spark: SparkSession, out_dir: str) -> DataFrame:
     """The long-form table published by :func:`consolidate_landing`."""
-    long = spark.read.parquet(f"{out_dir}/long")
-    return long.select(
-        F.col("batch_id").cast("bigint"), LINEAGE, "record_no", "column_name", "value"
-    )
+    records, columns = spark.read.parquet(f"{out_dir}/records"), spark.read.parquet(f"{out_dir}/columns")
+    cells = F.arrays_zip(F.col("columns").alias("column_name"), F.col("values").alias("value"))
+    return records.join(columns, "batch_id").select(F.col("batch_id").cast("bigint"), LINEAGE, "record_no", F.inline(cells))

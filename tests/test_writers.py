@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabweld.operators import run_reports as R
 from tabweld.plans import requests
+from tabweld.plans import run as plan
 from tabweld.plans.run import ConsolidationRun
 from tabweld.sources import sinks
 
@@ -74,6 +75,18 @@ def test_cells_and_column_names_survive(spark, monkeypatch):
         assert counts == {7: 402, 8: 1}
 
 
+def test_a_large_batch_is_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(plan, "TASK_BYTES", 100)
+    files = {(7, f"{i}.csv"): b"A;A.1;B\n" + b";x;1\n" * 10 for i in range(40)} | {(8, f"{i}.csv"): b"A\n1\n" for i in range(9)}
+    run = run_of(spark, files)
+    run.files = run.files.coalesce(1)
+    tasks = run.dealt.select("batch_id", F.spark_partition_id().alias("task")).distinct().groupBy("batch_id").count()
+    found = {r["batch_id"]: r["count"] for r in tasks.collect()}
+    assert found[7] > 4 and found[8] == 1
+    values = run.long().where("batch_id = 7").groupBy("column_name", "value").count().collect()
+    assert sorted(map(tuple, values)) == [("A", "x", 400), ("B", "1", 400)]
+
+
 def test_many_tables_take_one_job_and_failed_ones_leave_nothing(spark, monkeypatch):
     monkeypatch.setattr(sinks, "PART_RECORDS", 3)
     out = tempfile.mkdtemp(prefix="tw-tables-")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -73,6 +74,18 @@ def test_sniff_separator_priority_and_bom():
     assert sniff("a,b\nñ,1\n".encode("latin-1"))[0] == "ISO-8859-1"
 
 
+@pytest.mark.parametrize("last, encoding", [("ñ".encode(), "UTF-8"), (b"\xf1", "ISO-8859-1")])
+def test_a_large_block_is_not_held_as_text(last, encoding):
+    data = b"a;b\n" + "ñandú;€\n".encode() * (1 << 20) + last + b";1\n"
+    tracemalloc.start()
+    found, _, header, records = parse_block(data)
+    n = sum(1 for _ in records)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found, header, n) == (encoding, ["a", "b"], (1 << 20) + 1)
+    assert most < len(data) / 2
+
+
 def test_parse_quotes_ragged_and_blank_lines():
     data = b'h1,h2,h3\n"a,1","say ""hi""","two\nlines"\n\nshort\nx,,y,extra\n  ,"",z\n'
     enc, sep, header, records = parse_block(data)

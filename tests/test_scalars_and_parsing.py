@@ -141,3 +141,28 @@ def test_parsing_holds_one_file_at_a_time():
     tracemalloc.stop()
     assert n == 12 * 60_000
     assert peak < 5 * len(text)
+
+
+def test_memory_does_not_grow_with_a_file(spark):
+    import tracemalloc
+
+    from tabweld.sources import extracts
+
+    text = b"a;b\n" + b"".join(b"%d;%s\n" % (i, b"\xc3\xb1" * 500) for i in range(30_000))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_STORED) as archive:
+        archive.writestr("m.csv", text)
+    contents = [("a.csv", text), ("b.zip", gzip.compress(text, 0)), ("c.zip", packed.getvalue()), ("d.csv", b"")]
+    rows = [(1, i, name, bytearray(content)) for i, (name, content) in enumerate(contents)]
+    files = spark.createDataFrame(rows, "batch_id long, file_id long, file_name string, content binary").coalesce(1)
+    given = extracts._parse_input(files).toArrow().to_batches(max_chunksize=1)
+    tracemalloc.start()
+    found = [row for batch in extracts._catalogue_batches(iter(given)) for row in batch.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(f["file_id"], f["container"], f["n_bytes"], f["n_records"]) for f in found] == [
+        (0, "csv", len(text), 30_000), (1, "gzip", len(text), 30_000), (2, "zip_member", len(text), 30_000), (3, "csv", 0, 0)
+    ]
+    assert peak < len(text) / 2
+    last = extracts.records(spark, files).where("record_no = 30000").select("file_id", "fields").collect()
+    assert [tuple(r) for r in last] == [(i, ["29999", "ñ" * 500]) for i in range(3)]

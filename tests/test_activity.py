@@ -183,3 +183,12 @@ def test_patient_index(spark):
     got = V.patient_index(*master_rows(spark, seen, [])).collect()
     assert sorted((r.ruts, r.local_ids, r.n_records, str(r.first_attended), str(r.last_attended), r.conflict) for r in got) == wanted
     assert V.patient_index(*master_rows(spark, [], [["H", "Nurse", "1"]])).count() == 0
+
+
+def test_each_record_is_joined_with_its_block_and_its_plan_only(spark, data_dir):
+    from tabweld.plans.by_report import ReportRun
+    from tabweld.plans.run import ConsolidationRun
+
+    fields = ReportRun(ConsolidationRun.from_dir(spark, data_dir)).dictionary_fields()
+    after_parsing, parsed, _ = fields._jdf.queryExecution().optimizedPlan().toString().partition("MapInArrow")
+    assert parsed and after_parsing.count("Join Inner") == 2

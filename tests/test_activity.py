@@ -189,6 +189,6 @@ def test_each_record_is_joined_with_its_block_and_its_plan_only(spark, data_dir)
     from tabweld.plans.by_report import ReportRun
     from tabweld.plans.run import ConsolidationRun
 
-    fields = ReportRun(ConsolidationRun.from_dir(spark, data_dir)).dictionary_fields()
+    fields = ReportRun(ConsolidationRun.from_dir(spark, f"{data_dir}/sf0.001")).dictionary_fields()
     after_parsing, parsed, _ = fields._jdf.queryExecution().optimizedPlan().toString().partition("MapInArrow")
     assert parsed and after_parsing.count("Join Inner") == 2

@@ -108,6 +108,16 @@ def test_many_tables_take_one_job_and_failed_ones_leave_nothing(spark, monkeypat
     assert not os.path.exists(f"{out}/again") or os.listdir(f"{out}/again") == []
 
 
+def test_files_of_many_batches_come_from_several_tasks(spark):
+    """Making files takes the time here, so one task must not make those of all batches."""
+    run = run_of(spark, {(b, "a.csv"): b"X\n1\n" for b in range(12)})
+    out = tempfile.mkdtemp(prefix="tw-writers-")
+    assert sinks.write_metadata(run, out).count() == 12
+    parts = [[f for f in os.listdir(f"{out}/metadata/batch_id={b}") if f.startswith("part-")] for b in range(12)]
+    assert {len(own) for own in parts} == {1}
+    assert len({own[0].split("-")[1] for own in parts}) > 1
+
+
 def test_second_run_replaces_everything(spark):
     out = tempfile.mkdtemp(prefix="tw-rerun-")
     full = {(1, "a.csv"): b"codigo;Extra\n1;2\n", (1, "bad.csv"): b"foo;bar\n1;2\n", (2, "b.csv"): b"Codigo;Fecha\n5;6\n"}
